@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from obsflow import schemas, session
 from obsflow.operators import fetches as FX
 from obsflow.operators import locations as L
+from obsflow.operators import models as M
 from obsflow.operators import quality as Q
 from obsflow.operators import readings as R
 from obsflow.operators import revisions as V
@@ -15,6 +16,7 @@ from obsflow.operators import serving as S
 from obsflow.operators import stations as ST
 from obsflow.operators import topic as TP
 from obsflow.operators import windows as W
+from obsflow.sinks import aggregate_table, topic_folder
 from obsflow.sources import tables
 
 
@@ -210,3 +212,71 @@ def fetch_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_observations(spark: SparkSession, folder: str) -> DataFrame:
     session.prepare(spark)
     return FX.ingest_observations(tables.fetch_responses(spark, folder), tables.stations(spark, folder))
+
+
+# --- publishing steps ---------------------------------------------------------
+
+def _published(spark: SparkSession, name: str, records: DataFrame) -> DataFrame:
+    """Write records to a fresh topic-shaped folder and read them back."""
+    path = f"{session.work_dir(spark, name)}/topic"
+    topic_folder.write_folder(records, path)
+    return spark.read.parquet(path)
+
+
+_DEAD_LETTER_DDL = "topic STRING, `partition` INT, `offset` BIGINT, payload STRING, reason STRING"
+
+
+def dead_letter_messages_published(spark: SparkSession, folder: str) -> DataFrame:
+    """Dead letters published as UTF-8 JSON records, read back and decoded."""
+    letters = Q.dead_letters(_raw(spark, folder))
+    back = _published(spark, "dead-letters", topic_folder.as_records(letters))
+    return back.select(F.from_json(F.col("value").cast("string"), _DEAD_LETTER_DDL).alias("r")).select("r.*")
+
+
+def validate_stations_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Validation of every station; stations with a reason are also written to
+    a quarantine table."""
+    session.prepare(spark)
+    checked = ST.validate_stations(tables.stations(spark, folder)).persist()
+    path = f"{session.work_dir(spark, 'quarantine')}/stations"
+    checked.filter(F.col("reason").isNotNull()).write.mode("append").parquet(path)
+    return checked
+
+
+def ingest_observations_published(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages of successful fetches published unkeyed to a topic folder, then
+    read back and decoded; each row carries its fetch and station id."""
+    session.prepare(spark)
+    msgs = FX.build_messages(tables.fetch_responses(spark, folder), tables.stations(spark, folder))
+    back = _published(spark, "ingest", msgs)
+    decoded = R.decode_messages(back.withColumnsRenamed({"lat": "_lat", "lon": "_lon"}))
+    return decoded.select(
+        "fetch_id", "station_id", *schemas.READING_FIELDS, "timestamp",
+        F.col("_lat").alias("lat"), F.col("_lon").alias("lon"),
+    )
+
+
+def aggregate_table_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the aggregate table if absent, append the stored summary rows,
+    read the table back."""
+    session.prepare(spark)
+    path = f"{session.work_dir(spark, 'aggregate-table')}/stream_aggregates"
+    aggregate_table.create_if_absent(spark, path)
+    aggregate_table.append_rows(tables.stream_aggregates(spark, folder), path)
+    return aggregate_table.read(spark, path)
+
+
+# --- models -------------------------------------------------------------------
+
+def reading_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted readings scored against each location's hour-of-day profile,
+    fitted on distinct observations so repeated polls do not weigh more."""
+    acc = _accepted(spark, folder)
+    profile = M.hourly_profile(L.distinct_readings(acc))
+    return M.anomaly_scores(acc, profile)
+
+
+def temperature_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next hour of 5-minute mean temperatures per location, from its
+    per-location window summaries."""
+    return M.temperature_forecast(L.distinct_station_window_summary(_accepted(spark, folder)))
