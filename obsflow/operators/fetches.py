@@ -130,3 +130,25 @@ def ingest_observations(fetches: DataFrame, stations: DataFrame) -> DataFrame:
         "fetch_id", "station_id", "time", "interval", "temperature", "windspeed", "winddirection",
         "is_day", "weathercode", "timestamp", F.col("_lat").alias("lat"), F.col("_lon").alias("lon"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the fetch log ``fetch_responses``.
+FETCH_FAILURE_RATES_SQL = """
+WITH c AS (
+  SELECT station_id, CAST(timezone('UTC', requested_at) AS DATE) AS day,
+         CASE WHEN error IS NOT NULL OR http_status IS NULL THEN 'transport_errors'
+              WHEN http_status NOT BETWEEN 200 AND 399 THEN 'http_errors'
+              WHEN body IS NULL OR NOT coalesce(json_valid(body), false)
+                   OR json_type(body) <> 'OBJECT' THEN 'bad_bodies'
+              WHEN coalesce(json_type(body, '$.current_weather'), '') <> 'OBJECT' THEN 'no_current'
+              ELSE 'ok' END AS outcome
+  FROM fetch_responses
+)
+SELECT station_id, day, count(*) AS requests,
+       count_if(outcome = 'ok') AS ok,
+       count_if(outcome = 'transport_errors') AS transport_errors,
+       count_if(outcome = 'http_errors') AS http_errors,
+       count_if(outcome = 'bad_bodies') AS bad_bodies,
+       count_if(outcome = 'no_current') AS no_current
+FROM c GROUP BY station_id, day
+"""

@@ -37,3 +37,27 @@ def replayed_batches(aggs: DataFrame) -> DataFrame:
         .agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
     )
     return out.filter(F.col("rows") > F.col("distinct_rows"))
+
+
+# Reference SQL (DuckDB dialect) over the stored table ``stream_aggregates``.
+_DISTINCT_ROWS_SQL = """
+SELECT window_start, window_end, avg_temperature, avg_windspeed, max_temperature, max_windspeed,
+       wind_level, day_night, weather_category, batch_id, count(*) AS n
+FROM stream_aggregates {where}
+GROUP BY ALL
+"""
+
+WINDOW_REVISION_COUNTS_SQL = f"""
+SELECT window_start, window_end, CAST(sum(n) AS BIGINT) AS rows,
+       count(DISTINCT batch_id) AS batches, min(batch_id) AS first_batch, max(batch_id) AS last_batch,
+       CAST(sum(n) - count(*) AS BIGINT) AS repeated_rows
+FROM ({_DISTINCT_ROWS_SQL.format(where="WHERE window_start IS NOT NULL AND window_end IS NOT NULL")})
+GROUP BY window_start, window_end
+"""
+
+REPLAYED_BATCHES_SQL = f"""
+SELECT batch_id, CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_rows
+FROM ({_DISTINCT_ROWS_SQL.format(where="WHERE batch_id IS NOT NULL")})
+GROUP BY batch_id
+HAVING sum(n) > count(*)
+"""

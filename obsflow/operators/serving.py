@@ -19,10 +19,15 @@ HISTORY_ROWS = 50
 def top_rows(aggs: DataFrame, by: str, n: int) -> DataFrame:
     """The ``n`` rows with the greatest ``by``, newest first, NULL ranked first.
 
-    Sort plus limit plans as a single top-k (TakeOrderedAndProject): each task
-    keeps ``n`` rows and only those reach the final merge.
+    Rows tied on ``by`` are ordered by the other served columns, so the
+    answer is repeatable.  Sort plus limit plans as a single top-k
+    (TakeOrderedAndProject): each task keeps ``n`` rows and only those reach
+    the final merge.
     """
-    return aggs.orderBy(F.col(by).desc_nulls_first()).limit(n).select(*schemas.SERVING_COLUMNS)
+    order = [by] + [c for c in schemas.SERVING_COLUMNS if c != by]
+    return aggs.orderBy(*[F.col(c).desc_nulls_first() for c in order]).limit(n).select(
+        *schemas.SERVING_COLUMNS
+    )
 
 
 def latest(aggs: DataFrame, n: int = LATEST_ROWS) -> DataFrame:
@@ -65,3 +70,36 @@ def current_history(aggs: DataFrame, n: int = HISTORY_ROWS) -> DataFrame:
 def as_json(rows: DataFrame) -> DataFrame:
     """Rows as JSON objects, the API's response body shape."""
     return rows.select(F.to_json(F.struct("*")).alias("json"))
+
+
+# Reference SQL (DuckDB dialect) of the serving queries, over the stored table
+# registered as ``stream_aggregates``.  Ties are broken by the remaining
+# columns so that results compare row for row.
+LATEST_SQL = """
+SELECT window_start, window_end, avg_temperature, avg_windspeed
+FROM stream_aggregates
+ORDER BY window_end DESC NULLS FIRST, window_start DESC NULLS FIRST,
+         avg_temperature DESC NULLS FIRST, avg_windspeed DESC NULLS FIRST
+LIMIT 10
+"""
+
+HISTORY_SQL = """
+SELECT window_start, window_end, avg_temperature, avg_windspeed
+FROM stream_aggregates
+ORDER BY window_start DESC NULLS FIRST, window_end DESC NULLS FIRST,
+         avg_temperature DESC NULLS FIRST, avg_windspeed DESC NULLS FIRST
+LIMIT 50
+"""
+
+CURRENT_WINDOWS_SQL = """
+SELECT * FROM stream_aggregates
+WHERE window_start IS NOT NULL AND window_end IS NOT NULL AND batch_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY window_start, window_end ORDER BY batch_id DESC) = 1
+"""
+
+CURRENT_HISTORY_SQL = f"""
+SELECT window_start, window_end, avg_temperature, avg_windspeed
+FROM ({CURRENT_WINDOWS_SQL})
+ORDER BY window_start DESC, window_end DESC
+LIMIT 50
+"""

@@ -114,3 +114,13 @@ def stale_stations(stations: DataFrame, raw: DataFrame, max_age_hours: int = 24)
     limit = newest - F.make_dt_interval(F.lit(0), F.lit(max_age_hours))
     stale = F.col("last_event_time").isNull() | (F.col("last_event_time") < limit)
     return joined.select("station_id", "code", "last_event_time", F.coalesce(stale, F.lit(True)).alias("stale"))
+
+
+# Reference SQL (DuckDB dialect) over the registry table ``stations``.
+VALIDATE_STATIONS_SQL = """
+SELECT station_id, code, lat, lon,
+       CASE WHEN lat IS NULL OR lon IS NULL OR isnan(lat) OR isnan(lon) THEN 'no_coordinate'
+            WHEN lat NOT BETWEEN -90 AND 90 OR lon NOT BETWEEN -180 AND 180 THEN 'out_of_range'
+       END AS reason
+FROM stations
+"""

@@ -72,3 +72,29 @@ def payload_key_profile(raw: DataFrame) -> DataFrame:
 def raw_tap(raw: DataFrame) -> DataFrame:
     """Payload as text with partition and offset; nothing is parsed."""
     return raw.select(messages.readable_payload(F.col("value")).alias("payload"), "partition", "offset")
+
+
+# Reference SQL (DuckDB dialect) over the raw topic table ``raw_messages``.
+OFFSET_GAP_SQL = """
+SELECT topic, "partition", min("offset") AS min_offset, max("offset") AS max_offset,
+       count(DISTINCT "offset") AS records,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing
+FROM raw_messages
+GROUP BY topic, "partition"
+"""
+
+DUPLICATE_DELIVERY_SQL = """
+WITH o AS (
+  SELECT topic, "partition", "offset", any_value(key) AS key, any_value(value) AS value, count(*) AS n
+  FROM raw_messages GROUP BY topic, "partition", "offset"
+), r AS (
+  SELECT o.*, o.value IS NOT NULL AND EXISTS (
+    SELECT 1 FROM o AS p
+    WHERE p.topic = o.topic AND p."partition" = o."partition" AND p."offset" < o."offset"
+      AND p.value = o.value AND p.key IS NOT DISTINCT FROM o.key) AS resent
+  FROM o
+)
+SELECT topic, "partition", CAST(sum(n) AS BIGINT) AS rows, count(*) AS records,
+       CAST(sum(n) - count(*) AS BIGINT) AS copies, count_if(resent) AS resent
+FROM r GROUP BY topic, "partition"
+"""
