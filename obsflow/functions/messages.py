@@ -35,8 +35,8 @@ _JSON_OPTIONS = {
     "allowNonNumericNumbers": "true",
 }
 
-# A JSON object's text ends with a brace, optionally followed by JSON white space.
-_ENDS_AS_OBJECT = r"\}[ \t\n\r]*\z"
+# JSON white space, which may follow the closing brace of an object.
+_JSON_SPACE = " \t\n\r"
 
 
 def payload_text(value: Column) -> Column:
@@ -55,17 +55,26 @@ def parse_message(text: Column) -> Column:
     return F.from_json(text, _MESSAGE_DDL, _JSON_OPTIONS)
 
 
-def is_malformed(value: Column, text: Column, parsed: Column) -> Column:
-    """True when the payload is NULL, empty, invalid UTF-8 or not one JSON object."""
+def is_unreadable(value: Column, text: Column) -> Column:
+    """Checks that need no parse: payload NULL, invalid UTF-8, or text that
+    does not end as an object (a closing brace, then only JSON white space)."""
     return (
         value.isNull()
         | ~F.coalesce(F.is_valid_utf8(text), F.lit(False))
-        | parsed.isNull()
-        | parsed.getField(CORRUPT).isNotNull()
-        | ~F.coalesce(text.rlike(_ENDS_AS_OBJECT), F.lit(False))
+        | ~F.coalesce(F.rtrim(text, F.lit(_JSON_SPACE)).endswith(F.lit("}")), F.lit(False))
     )
 
 
+def is_malformed_parse(unreadable: Column, parsed: Column) -> Column:
+    """Malformed: unreadable, empty, or not one JSON object when parsed."""
+    return unreadable | parsed.isNull() | parsed.getField(CORRUPT).isNotNull()
+
+
+def is_malformed(value: Column, text: Column, parsed: Column) -> Column:
+    """True when the payload is NULL, empty, invalid UTF-8 or not one JSON object."""
+    return is_malformed_parse(is_unreadable(value, text), parsed)
+
+
 def _json_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
@@ -83,9 +92,8 @@ def json_int(v: Column) -> Column:
 def json_double(v: Column) -> Column:
     """The value when it is a JSON number (integer, decimal, exponent, NaN or
     infinity), else NULL."""
-    t = _json_type(v)
-    numeric = t.isin("BIGINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
-    return F.when(numeric, F.try_variant_get(v, "$", "double"))
+    non_numeric = _json_type(v).isin("STRING", "BOOLEAN")
+    return F.when(~non_numeric, F.try_variant_get(v, "$", "double"))
 
 
 def json_field(v: Column, name: str) -> Column:

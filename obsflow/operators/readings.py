@@ -27,29 +27,47 @@ def arrival_key() -> Column:
     return F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
 
 
+def _barrier(df: DataFrame, name: str, value) -> DataFrame:
+    """Add ``value`` as column ``name`` behind a generator.
+
+    Filters above a generator cannot be pushed below it, so expressions
+    computed here are evaluated once per row instead of being copied into
+    every pushed-down predicate.
+    """
+    return df.select("*", F.inline(F.array(F.struct(value.alias(name)))))
+
+
 def decode_messages(raw: DataFrame) -> DataFrame:
     """Decode every record, one row out per row in.
 
-    Adds the seven reading fields, ``lat``/``lon`` from the location stamp and
+    Adds the seven reading fields, ``lat``/``lon`` from the location stamp,
     ``malformed`` (payload NULL, empty, invalid UTF-8 or not one JSON object;
-    all fields are NULL then).  The payload is parsed exactly once: the parse
-    sits behind a generator, so pushed-down filters cannot copy it.
+    all fields are NULL then) and ``observed_at``, the observation time read
+    as UTC (NULL when the time is not exact).  The payload is parsed exactly
+    once and the decoded fields are computed once per record.
     """
     text = messages.payload_text(F.col("value"))
     parsed = raw.select(
-        "*", F.inline(F.array(F.struct(messages.parse_message(text).alias(messages.PARSED))))
+        "*",
+        F.inline(F.array(F.struct(
+            messages.parse_message(text).alias(messages.PARSED),
+            messages.is_unreadable(F.col("value"), text).alias("_unreadable"),
+        ))),
     )
     msg = F.col(messages.PARSED)
-    bad = messages.is_malformed(F.col("value"), text, msg)
-    fields = {
-        name: F.when(~bad, messages.json_field(msg.getField(name), name))
+    bad = messages.is_malformed_parse(F.col("_unreadable"), msg)
+    fields = [
+        F.when(~bad, messages.json_field(msg.getField(name), name)).alias(name)
         for name in schemas.READING_FIELDS
-    }
+    ]
     loc = msg.getField("location")
-    fields["lat"] = F.when(~bad, messages.location_coordinate(loc, "lat"))
-    fields["lon"] = F.when(~bad, messages.location_coordinate(loc, "lon"))
-    fields["malformed"] = bad
-    return parsed.withColumns(fields).drop(messages.PARSED)
+    fields.append(F.when(~bad, messages.location_coordinate(loc, "lat")).alias("lat"))
+    fields.append(F.when(~bad, messages.location_coordinate(loc, "lon")).alias("lon"))
+    fields.append(bad.alias("malformed"))
+    decoded = _barrier(parsed, "_fields", F.struct(*fields)).select("*", "_fields.*").drop(
+        messages.PARSED, "_unreadable", "_fields"
+    )
+    return _barrier(decoded, "observed_at", timefmt.parse_utc_minute(F.col("time")))
 
 
 def has_required_fields() -> Column:
@@ -58,7 +76,8 @@ def has_required_fields() -> Column:
 
 
 def with_event_time(decoded: DataFrame, offset_hours: int = schemas.DEFAULT_OFFSET_HOURS) -> DataFrame:
-    return decoded.withColumn("event_time", timefmt.local_event_time(F.col("time"), offset_hours))
+    """Add ``event_time``: the observation time shifted to the local wall clock."""
+    return decoded.withColumn("event_time", timefmt.shift_hours(F.col("observed_at"), offset_hours))
 
 
 def with_reject_reason(decoded: DataFrame, check_ranges: bool = False) -> DataFrame:

@@ -22,7 +22,7 @@ from obsflow.sources import tables
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
     session.prepare(spark)
-    return tables.raw_messages(spark, folder)
+    return tables.spread(tables.raw_messages(spark, folder))
 
 
 def _accepted(spark: SparkSession, folder: str) -> DataFrame:
