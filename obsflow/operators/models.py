@@ -7,7 +7,7 @@ scoring is a join with a model of one row per location and time slot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsflow import schemas
@@ -74,43 +74,76 @@ def anomaly_scores(readings: DataFrame, profile: DataFrame, threshold: float = 3
     )
 
 
-def temperature_forecast(summary: DataFrame, horizon: int = 12, recent: int = 6, damping: float = 0.8,
+def _loc_key(df: DataFrame, prefix: str) -> DataFrame:
+    return df.withColumnsRenamed({k: f"{prefix}{k}" for k in LOCATION})
+
+
+def _same_location(left: DataFrame, right: DataFrame, prefix: str):
+    cond = None
+    for k in LOCATION:
+        c = left[k].eqNullSafe(right[f"{prefix}{k}"])
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def temperature_forecast(summary: DataFrame, horizon: int = 12, recent: int = 6,
                          minutes: int = schemas.WINDOW_MINUTES) -> DataFrame:
     """Forecast each location's mean temperature for its next ``horizon`` windows.
 
-    The forecast is the location's daily profile (mean of ``avg_temperature``
-    per time-of-day slot) plus the recent deviation from that profile (mean
-    over the last ``recent`` windows), damped by ``damping`` per step ahead.
-    Locations without a profile value for a slot fall back to their overall
-    mean.
+    Seasonal naive with a level correction: the forecast for a window is the
+    location's value one day earlier, plus how much its last ``recent``
+    windows differ from the same windows one day before.  A daily cycle with
+    a steady trend is forecast exactly.  When the day-earlier window is
+    missing, the location's mean for that time of day is used, then its
+    overall mean; without a day-earlier history the correction is 0.
+
+    Every step is a grouped aggregate or an equi-join on (location, window),
+    so the work grows with the number of windows, not with their history per
+    location.
     """
-    slots_per_day = 24 * 60 // minutes
-    finite = summary.filter(_finite("avg_temperature"))
+    step = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(minutes))
+    day = F.make_dt_interval(F.lit(1))
     slot = ((F.hour("window_start") * 60 + F.minute("window_start")) / minutes).cast("int")
-    with_slot = finite.withColumn("slot", slot)
-    profile = with_slot.groupBy(*LOCATION, "slot").agg(F.avg("avg_temperature").alias("_slot_mean"))
-    overall = with_slot.groupBy(*LOCATION).agg(
-        F.avg("avg_temperature").alias("_overall"), F.max("window_start").alias("_last")
+    hist = summary.filter(_finite("avg_temperature")).select(*LOCATION, "window_start", "avg_temperature")
+
+    last = hist.groupBy(*LOCATION).agg(
+        F.max("window_start").alias("_last"), F.avg("avg_temperature").alias("_overall")
     )
-    w = Window.partitionBy(*LOCATION).orderBy(F.col("window_start").desc())
-    recent_rows = with_slot.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= recent)
-    pm = profile.select(*[F.col(k).alias(f"_m_{k}") for k in LOCATION], F.col("slot").alias("_m_slot"), "_slot_mean")
-    resid = _null_safe_join(recent_rows, pm, (*LOCATION, "slot")).groupBy(*LOCATION).agg(
-        F.avg(F.col("avg_temperature") - F.col("_slot_mean")).alias("_resid")
+    lk = _loc_key(last, "_l_")
+    with_last = hist.join(lk, _same_location(hist, lk, "_l_")).drop(*[f"_l_{k}" for k in LOCATION])
+    recent_span = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(minutes * recent))
+    now = with_last.filter(F.col("window_start") > F.col("_last") - recent_span)
+    before = with_last.filter(
+        (F.col("window_start") > F.col("_last") - day - recent_span) & (F.col("window_start") <= F.col("_last") - day)
     )
-    om = resid.select(*[F.col(k).alias(f"_m_{k}") for k in LOCATION], "_resid")
-    base = _null_safe_join(overall, om, LOCATION)
-    steps = base.select(*LOCATION, "_overall", "_last", "_resid",
-                        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
-    start = F.col("_last") + F.make_dt_interval(F.lit(0), F.lit(0), F.col("horizon") * minutes)
-    steps = steps.withColumn("window_start", start).withColumn(
-        "slot", ((F.hour("window_start") * 60 + F.minute("window_start")) / minutes).cast("int") % slots_per_day
+    level = now.groupBy(*LOCATION).agg(F.avg("avg_temperature").alias("_now")).join(
+        _loc_key(before.groupBy(*LOCATION).agg(F.avg("avg_temperature").alias("_before")), "_b_"),
+        [F.col(k).eqNullSafe(F.col(f"_b_{k}")) for k in LOCATION], "left",
+    ).select(*LOCATION, (F.col("_now") - F.col("_before")).alias("_shift"))
+
+    profile = hist.groupBy(*LOCATION, slot.alias("_slot")).agg(F.avg("avg_temperature").alias("_slot_mean"))
+
+    targets = last.select(*LOCATION, "_overall", "_last",
+                          F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
+    targets = targets.withColumn(
+        "window_start", F.col("_last") + F.make_dt_interval(F.lit(0), F.lit(0), F.col("horizon") * minutes)
+    ).withColumn("_slot", slot)
+
+    yesterday = _loc_key(hist.select(*LOCATION, (F.col("window_start") + day).alias("_ws"),
+                                     F.col("avg_temperature").alias("_yesterday")), "_y_")
+    joined = targets.join(
+        yesterday,
+        _same_location(targets, yesterday, "_y_") & (targets["window_start"] == yesterday["_ws"]), "left",
     )
-    joined = _null_safe_join(steps, pm, (*LOCATION, "slot"))
-    level = F.coalesce(F.col("_slot_mean"), F.col("_overall"))
-    pred = level + F.coalesce(F.col("_resid"), F.lit(0.0)) * F.pow(F.lit(damping), F.col("horizon"))
+    pk = _loc_key(profile, "_p_").withColumnRenamed("_slot", "_p_slot")
+    joined = joined.join(pk, _same_location(joined, pk, "_p_") & (joined["_slot"] == pk["_p_slot"]), "left")
+    sk = _loc_key(level, "_s_")
+    joined = joined.join(sk, _same_location(joined, sk, "_s_"), "left")
+
+    base = F.coalesce(F.col("_yesterday"), F.col("_slot_mean"), F.col("_overall"))
+    pred = base + F.when(F.col("_yesterday").isNotNull(), F.coalesce(F.col("_shift"), F.lit(0.0))).otherwise(F.lit(0.0))
     return joined.select(
         *LOCATION, F.col("horizon").cast("int").alias("horizon"), "window_start",
-        (F.col("window_start") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(minutes))).alias("window_end"),
+        (F.col("window_start") + step).alias("window_end"),
         pred.alias("predicted_temperature"),
     )
