@@ -35,7 +35,8 @@ def with_required(raw: DataFrame) -> DataFrame:
 
 def timed(raw: DataFrame) -> DataFrame:
     """Records with the required fields and a valid time, with event time."""
-    return R.with_event_time(with_required(raw)).filter(F.col("event_time").isNotNull()).select(
+    kept = R.decode_messages(raw).filter(~F.col("malformed") & R.has_required_fields())
+    return R.with_event_time(kept).filter(F.col("event_time").isNotNull()).select(
         "topic", "partition", "offset", "time", "event_time"
     )
 

@@ -160,3 +160,15 @@ def test_single_parse_in_plan(spark, sf001):
     plan = W.window_summary(R.readings_from_raw(tables.raw_messages(spark, sf001)))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json") == 1
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_stage_views_nest(spark, odd):
+    raw = tables.raw_messages(spark, odd)
+    flagged = Q.decoded_readings(raw)
+    kept = Q.well_formed(raw)
+    required = Q.with_required(raw)
+    timed = Q.timed(raw)
+    assert kept.count() == flagged.filter(~F.col("malformed")).count()
+    assert required.count() <= kept.count() and timed.count() <= required.count()
+    assert timed.count() == R.readings_from_raw(raw).count()
+    assert timed.columns == ["topic", "partition", "offset", "time", "event_time"]
