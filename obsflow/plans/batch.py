@@ -237,9 +237,9 @@ def validate_stations_with_quarantine(spark: SparkSession, folder: str) -> DataF
     """Validation of every station; stations with a reason are also written to
     a quarantine table."""
     session.prepare(spark)
-    checked = ST.validate_stations(tables.stations(spark, folder)).persist()
+    checked = ST.validate_stations(tables.stations(spark, folder))
     path = f"{session.work_dir(spark, 'quarantine')}/stations"
-    checked.filter(F.col("reason").isNotNull()).write.mode("append").parquet(path)
+    ST.quarantined(tables.stations(spark, folder)).write.mode("append").parquet(path)
     return checked
 
 

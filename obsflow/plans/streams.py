@@ -23,6 +23,11 @@ from obsflow.streaming import control, summary, topic_jobs
 BACKFILL_RECORDS_PER_BATCH = 2000
 
 
+def _topic(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw topic table as a stream, spread over the session's parallelism."""
+    return raw_stream.table_stream(spark, folder, spread_to=spark.sparkContext.defaultParallelism)
+
+
 def _without_batch(df: DataFrame) -> DataFrame:
     return df.select(*schemas.AGGREGATE_COLUMNS)
 
@@ -53,7 +58,7 @@ def summarise_stream_to_table(spark: SparkSession, folder: str) -> DataFrame:
     work = session.work_dir(spark, "summary-job")
     table = f"{work}/stream_aggregates"
     queries = summary.start_summary_job(
-        raw_stream.table_stream(spark, folder), table, f"{work}/checkpoint-table",
+        _topic(spark, folder), table, f"{work}/checkpoint-table",
         f"{work}/checkpoint-console", CATCH_UP,
     )
     control.run_all_to_completion(queries)
@@ -64,7 +69,7 @@ def stream_revision_log(spark: SparkSession, folder: str) -> DataFrame:
     """Every window revision the update-mode table sink stored, with batch ids."""
     session.prepare(spark)
     work = session.work_dir(spark, "revision-log")
-    table = run_summary_to_table(spark, raw_stream.table_stream(spark, folder), work)
+    table = run_summary_to_table(spark, _topic(spark, folder), work)
     return aggregate_table.read(spark, table)
 
 
@@ -74,7 +79,7 @@ def stream_console_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     work = session.work_dir(spark, "snapshot")
     snap = f"{work}/snapshot"
     q = summary.start_snapshot_sink(
-        summary.summary_stream(raw_stream.table_stream(spark, folder)), f"{work}/checkpoint", CATCH_UP,
+        summary.summary_stream(_topic(spark, folder)), f"{work}/checkpoint", CATCH_UP,
         snapshot_path=snap,
     )
     control.run_all_to_completion([q])
@@ -88,7 +93,7 @@ def stream_station_summary(spark: SparkSession, folder: str) -> DataFrame:
     table = f"{work}/station_aggregates"
     keys = ("lat", "lon")
     q = summary.start_table_sink(
-        summary.summary_stream(raw_stream.table_stream(spark, folder), keys=keys),
+        summary.summary_stream(_topic(spark, folder), keys=keys),
         table, f"{work}/checkpoint", CATCH_UP, extra_columns=keys,
     )
     control.run_all_to_completion([q])
@@ -101,7 +106,7 @@ def raw_stream_tap(spark: SparkSession, folder: str) -> DataFrame:
     """Payload text, partition and offset of every record, via a streaming tap."""
     session.prepare(spark)
     work = session.work_dir(spark, "tap")
-    q = topic_jobs.start_raw_tap(raw_stream.table_stream(spark, folder), f"{work}/out", f"{work}/checkpoint", CATCH_UP)
+    q = topic_jobs.start_raw_tap(_topic(spark, folder), f"{work}/out", f"{work}/checkpoint", CATCH_UP)
     control.run_all_to_completion([q])
     return spark.read.parquet(f"{work}/out").select("payload", "partition", "offset")
 
@@ -118,7 +123,7 @@ def publish_processed_readings(spark: SparkSession, folder: str) -> DataFrame:
     session.prepare(spark)
     work = session.work_dir(spark, "processed")
     q = topic_jobs.start_processed_publisher(
-        raw_stream.table_stream(spark, folder), f"{work}/topic", f"{work}/checkpoint", CATCH_UP
+        _topic(spark, folder), f"{work}/topic", f"{work}/checkpoint", CATCH_UP
     )
     control.run_all_to_completion([q])
     records = spark.read.parquet(f"{work}/topic")
@@ -130,7 +135,7 @@ def archive_raw_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The raw topic landed in day partitions, read back."""
     session.prepare(spark)
     work = session.work_dir(spark, "archive")
-    q = topic_jobs.start_archive(raw_stream.table_stream(spark, folder), f"{work}/raw", f"{work}/checkpoint", CATCH_UP)
+    q = topic_jobs.start_archive(_topic(spark, folder), f"{work}/raw", f"{work}/checkpoint", CATCH_UP)
     control.run_all_to_completion([q])
     return spark.read.parquet(f"{work}/raw").select(*raw_stream.ENVELOPE_COLUMNS, "day")
 
@@ -138,7 +143,7 @@ def archive_raw_messages(spark: SparkSession, folder: str) -> DataFrame:
 def _archive(spark: SparkSession, folder: str, work: str, records_per_file: int) -> str:
     path = f"{work}/raw"
     q = topic_jobs.start_archive(
-        raw_stream.table_stream(spark, folder), path, f"{work}/checkpoint-archive", CATCH_UP,
+        _topic(spark, folder), path, f"{work}/checkpoint-archive", CATCH_UP,
         max_records_per_file=records_per_file,
     )
     control.run_all_to_completion([q])

@@ -62,6 +62,14 @@ def file_stream(
     return reader.parquet(folder).select(*ENVELOPE_COLUMNS)
 
 
-def table_stream(spark: SparkSession, tables_folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The ``raw_messages`` table of a folder of tables, read as a stream."""
-    return file_stream(spark, tables_folder, "raw_messages.parquet", max_files_per_trigger)
+def table_stream(spark: SparkSession, tables_folder: str, max_files_per_trigger: int | None = None,
+                 spread_to: int | None = None) -> DataFrame:
+    """The ``raw_messages`` table of a folder of tables, read as a stream.
+
+    A table stored as one file with one row group arrives as a single split;
+    ``spread_to`` redistributes each micro-batch round-robin over that many
+    tasks before decoding.  Sources that already arrive in many splits (a
+    Kafka topic's partitions, a landed folder of many files) do not need it.
+    """
+    stream = file_stream(spark, tables_folder, "raw_messages.parquet", max_files_per_trigger)
+    return stream.repartition(spread_to) if spread_to else stream
