@@ -55,3 +55,28 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     """The stored table with its columns in table order."""
     df = spark.read.parquet(path)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.AGGREGATE.fields])
+
+
+def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
+                with_batch_id: bool = False) -> None:
+    """Append window revisions to a database table over JDBC.
+
+    By default only the nine summary columns are written, the shape of a
+    keyless SQL table; each micro-batch's rows are inserted by the tasks
+    (at-least-once: a re-run batch inserts again).
+    """
+    cols = [f.name for f in schemas.AGGREGATE.fields if with_batch_id or f.name != "batch_id"]
+    df.select(*cols).write.jdbc(url, table, mode="append", properties=properties or {})
+
+
+def create_jdbc_if_absent(spark: SparkSession, url: str, table: str,
+                          properties: dict[str, str] | None = None) -> None:
+    """Create the database table from an empty frame unless it exists."""
+    empty = spark.createDataFrame([], schemas.AGGREGATE).drop("batch_id")
+    empty.write.jdbc(url, table, mode="ignore", properties=properties or {})
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
+    """Read the database table, keeping zone-less window times zone-less."""
+    props = {"preferTimestampNTZ": "true", **(properties or {})}
+    return spark.read.jdbc(url, table, properties=props)
