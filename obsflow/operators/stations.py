@@ -80,7 +80,7 @@ def canonical_zone(stations: DataFrame, default_zone: str = schemas.DEFAULT_ZONE
     """station_id with its zone: trimmed, matched ignoring case, canonical
     spelling; the default zone when missing or unknown."""
     zones = F.broadcast(zone_names(stations.sparkSession))
-    keyed = stations.select("station_id", F.lower(F.trim(F.col("timezone"))).alias("zone_key"))
+    keyed = stations.select("station_id", F.lower(F.trim(F.col("timezone"), F.lit(" \t\n\r\f\v"))).alias("zone_key"))
     return keyed.join(zones, "zone_key", "left").select(
         "station_id", F.coalesce(F.col("zone"), F.lit(default_zone)).alias("zone")
     )
