@@ -38,17 +38,23 @@ def quarantined(stations: DataFrame) -> DataFrame:
     return validate_stations(stations).filter(F.col("reason").isNotNull())
 
 
-def coordinate_index(stations: DataFrame) -> DataFrame:
-    """One row per registered coordinate with its smallest station id.
+def coordinate_index(stations: DataFrame, with_zone: bool = False) -> DataFrame:
+    """One row per registered coordinate with its smallest station id (and,
+    with ``with_zone``, that station's canonical zone).
 
-    NaN never equals a coordinate, so such rows are left out.
+    NaN never equals a coordinate, so such rows are left out.  The index is a
+    single aggregate of the registry, small enough for Spark to broadcast it
+    by its measured size.
     """
+    aggs = [F.min("station_id").alias("station_id")]
+    if with_zone:
+        aggs.append(F.min_by(zone_column(stations.sparkSession), F.col("station_id")).alias("zone"))
     return (
         stations.filter(
             F.col("lat").isNotNull() & F.col("lon").isNotNull() & ~F.isnan("lat") & ~F.isnan("lon")
         )
         .groupBy("lat", "lon")
-        .agg(F.min("station_id").alias("station_id"))
+        .agg(*aggs)
     )
 
 
@@ -65,32 +71,40 @@ def resolve_station(raw: DataFrame, stations: DataFrame) -> DataFrame:
     return attach_station(decoded, stations).select("partition", "offset", "lat", "lon", "station_id")
 
 
-def zone_names(spark: SparkSession) -> DataFrame:
-    """IANA zone names known to the JVM, keyed by lower case.
+def zone_lookup(spark: SparkSession):
+    """Literal map from lower-case IANA zone name to its canonical spelling.
 
-    About 600 rows generated from the JVM's time-zone database; it is the
-    same database ``convert_timezone`` uses, so every name here converts.
+    About 600 entries generated from the JVM's time-zone database, the same
+    database ``convert_timezone`` uses, so every name it yields converts.
     """
     jvm = spark.sparkContext._jvm
     names = sorted(str(z) for z in jvm.java.time.ZoneId.getAvailableZoneIds())
-    return spark.createDataFrame([(n.lower(), n) for n in names], "zone_key string, zone string")
+    return F.create_map(*[F.lit(x) for n in names for x in (n.lower(), n)])
+
+
+def zone_column(spark: SparkSession, default_zone: str = schemas.DEFAULT_ZONE):
+    """A station's zone: trimmed, matched ignoring case, canonical spelling;
+    the default zone when missing or unknown."""
+    key = F.lower(F.trim(F.col("timezone"), F.lit(" \t\n\r\f\v")))
+    return F.coalesce(F.try_element_at(zone_lookup(spark), key), F.lit(default_zone))
 
 
 def canonical_zone(stations: DataFrame, default_zone: str = schemas.DEFAULT_ZONE) -> DataFrame:
-    """station_id with its zone: trimmed, matched ignoring case, canonical
-    spelling; the default zone when missing or unknown."""
-    zones = F.broadcast(zone_names(stations.sparkSession))
-    keyed = stations.select("station_id", F.lower(F.trim(F.col("timezone"), F.lit(" \t\n\r\f\v"))).alias("zone_key"))
-    return keyed.join(zones, "zone_key", "left").select(
-        "station_id", F.coalesce(F.col("zone"), F.lit(default_zone)).alias("zone")
-    )
+    """station_id with its canonical zone."""
+    return stations.select("station_id", zone_column(stations.sparkSession, default_zone).alias("zone"))
 
 
 def station_local_time(raw: DataFrame, stations: DataFrame) -> DataFrame:
-    """Accepted readings with the wall-clock time of their own station's zone."""
+    """Accepted readings with the wall-clock time of their own station's zone.
+
+    The registry is reduced to one row per coordinate with its station and
+    zone, so the readings take part in a single join (broadcast while that
+    index is small) and are never shuffled by station.
+    """
     acc = R.readings_from_raw(raw).select("partition", "offset", "lat", "lon", "time")
-    resolved = attach_station(acc, stations)
-    zoned = resolved.join(canonical_zone(stations), "station_id", "left")
+    located = coordinate_index(stations, with_zone=True).withColumnsRenamed({"lat": "_slat", "lon": "_slon"})
+    cond = (F.col("lat") == F.col("_slat")) & (F.col("lon") == F.col("_slon"))
+    zoned = acc.join(located, cond, "left")
     zone = F.coalesce(F.col("zone"), F.lit(schemas.DEFAULT_ZONE))
     return zoned.select(
         "partition",
