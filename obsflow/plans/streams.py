@@ -19,8 +19,10 @@ from obsflow.sources import raw_stream
 from obsflow.streaming import CATCH_UP
 from obsflow.streaming import control, summary, topic_jobs
 
-# Records per archived file; with one file per trigger this bounds a replay batch.
-BACKFILL_RECORDS_PER_BATCH = 2000
+# Most records in one backfill micro-batch; files are capped at a quarter of it
+# and replayed four per trigger.
+BACKFILL_RECORDS_PER_BATCH = 5000
+FILES_PER_TRIGGER = 4
 
 
 def _topic(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,26 +156,30 @@ def backfill_available_now(spark: SparkSession, folder: str,
                            records_per_batch: int = BACKFILL_RECORDS_PER_BATCH) -> DataFrame:
     """Catch up on the archived backlog in bounded micro-batches, then stop.
 
-    The topic is archived in files of at most ``records_per_batch`` records
-    and replayed one file per trigger, so no micro-batch exceeds that bound.
+    The topic is archived in files of at most a quarter of
+    ``records_per_batch`` records and replayed four files per trigger, so no
+    micro-batch exceeds that bound.
     """
     session.prepare(spark)
     work = session.work_dir(spark, "backfill")
-    archive = _archive(spark, folder, work, records_per_batch)
-    replay = raw_stream.file_stream(spark, archive, max_files_per_trigger=1)
+    archive = _archive(spark, folder, work, max(1, records_per_batch // FILES_PER_TRIGGER))
+    replay = raw_stream.file_stream(spark, archive, max_files_per_trigger=FILES_PER_TRIGGER)
     table = run_summary_to_table(spark, replay, work)
     return _without_batch(S.current_windows(aggregate_table.read(spark, table)))
 
 
 def watermarked_window_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Append-mode summary with a 10-minute watermark over a replay of the
-    archived topic: each window is emitted once, after it closes."""
+    """Append-mode summary with a 10-minute watermark over the topic in
+    arrival order: each window is emitted once, after it closes.
+
+    Watermarks follow arrival order, so the topic is read as it was appended
+    rather than replayed from the day-partitioned archive, whose files carry
+    no arrival order across days.
+    """
     session.prepare(spark)
     work = session.work_dir(spark, "watermarked")
-    archive = _archive(spark, folder, work, BACKFILL_RECORDS_PER_BATCH)
-    replay = raw_stream.file_stream(spark, archive, max_files_per_trigger=1)
     q = (
-        summary.watermarked_summary(replay)
+        summary.watermarked_summary(_topic(spark, folder))
         .writeStream.format("parquet").outputMode("append")
         .option("path", f"{work}/out").option("checkpointLocation", f"{work}/checkpoint")
         .trigger(**CATCH_UP).start()
@@ -183,14 +189,12 @@ def watermarked_window_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_dedupe_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted readings of a replayed topic without repeated polls."""
+    """Accepted readings of the topic, in arrival order, without repeated polls."""
     session.prepare(spark)
     work = session.work_dir(spark, "dedupe")
-    archive = _archive(spark, folder, work, BACKFILL_RECORDS_PER_BATCH)
-    replay = raw_stream.file_stream(spark, archive, max_files_per_trigger=1)
     cols = ("lat", "lon", "time", "event_time", *schemas.READING_FIELDS[1:], "partition", "offset")
     q = (
-        summary.deduplicated_readings(replay).select(*cols)
+        summary.deduplicated_readings(_topic(spark, folder)).select(*cols)
         .writeStream.format("parquet").outputMode("append")
         .option("path", f"{work}/out").option("checkpointLocation", f"{work}/checkpoint")
         .trigger(**CATCH_UP).start()
