@@ -8,6 +8,7 @@ hinge-loss model is fitted on these features by dual coordinate descent.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from operator import eq
 
 import numpy as np
 import pandas as pd
@@ -18,13 +19,25 @@ from obsflow.llm.text import map_texts
 
 #: Number of hashed features; the last one is always present.
 FEATURES = 1 << 18
+#: How many of them describe a text's length and variety.
+SHAPES = 1024
 
 
 def trigrams(text: str) -> np.ndarray:
-    """Distinct hashed byte trigrams of a whole text."""
+    """Distinct hashed byte trigrams of a whole text.
+
+    Four more features tell its length class, how varied its trigrams are for
+    that length, how many word pairs repeat one word, and that it is a text.
+    """
     data = np.frombuffer(b"  " + text.encode() + b"  ", np.uint8).astype(np.uint32)
     code = data[:-2] << 16 | data[1:-1] << 8 | data[2:]
-    return np.append(pd.unique((code * np.uint32(2654435761) >> np.uint32(14)) % (FEATURES - 1)), FEATURES - 1)
+    found = pd.unique((code * np.uint32(2654435761) >> np.uint32(14)) % np.uint32(FEATURES - SHAPES))
+    size = int(np.log2(len(code)))
+    varied = min(15, int(4 * np.log2(len(code) / len(found))))
+    words = text.split()
+    doubled = sum(map(eq, words, words[1:]))
+    steps = min(7, 1 + 8 * doubled // len(words)) if doubled else 0
+    return np.append(found, [FEATURES - SHAPES // 4 + steps, FEATURES - SHAPES + size * 16 + varied, FEATURES - SHAPES // 2 + size, FEATURES - 1])
 
 
 @dataclass
@@ -116,7 +129,13 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     found = sets.toArrow().sort_by([("k", "ascending")])
     rows = [x.values.to_numpy() for x in found["features"]]
     order = np.random.default_rng(3).permutation(len(rows))
-    return fit_rows([rows[i] for i in order], found["label"].to_numpy()[order])
+    used = found["label"].to_numpy()[order]
+    model = fit_rows([rows[i] for i in order], used)
+    # The sample is balanced; bring the scores back to the labels' own shares.
+    shares = {row["label"]: row["count"] for row in known.filter("label in (0, 1)").groupBy("label").count().collect()}
+    if model.slope:
+        model.offset += float(np.log(shares[1] / shares[0]) - np.log((used == 1).sum() / (used == 0).sum()))
+    return model
 
 
 def with_scores(df: DataFrame, model: Model, text: str = "text", output: str = "score",
