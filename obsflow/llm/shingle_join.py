@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from obsflow.llm.components import components, stored
 from obsflow.llm.shingles import shingle_sets
-from obsflow.llm.text import slices
+from obsflow.llm.text import bound_batches, slices
 
 #: Counters of shingle frequency, in so many parts.  Shingles that share a
 #: counter only share a rank, so their number affects speed and not results.
@@ -35,7 +35,7 @@ COUNTERS, COUNTER_PARTS = 1 << 20, 16
 #: Classes that a cell holds before it is dealt to several tasks, and its pivots.
 PART, PIVOTS = 128, 4
 #: A document of n shingles must share 1 + n // STEP prefix shingles, or up to three times as many more.
-STEP = 32
+STEP = 16
 
 
 def _texts(batches):
@@ -90,22 +90,23 @@ def frequency_levels(surveyed: DataFrame) -> np.ndarray:
     return np.frombuffer(levels or bytes(COUNTERS), np.uint8)
 
 
-def prefix(shingles: np.ndarray, levels: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
-    """A set's prefix, and how many shingles a partner must share of it."""
+def ordered(shingles: np.ndarray, levels: np.ndarray, percent: int) -> tuple[np.ndarray, int, int]:
+    """A set in the common order, the length of its prefix, and how many of
+    those shingles a partner must share."""
     n = len(shingles)
     level = levels[(shingles % np.uint64(COUNTERS)).astype(np.int64)]
-    ordered = shingles[np.argsort(level, kind="stable")]  # by level, then hash
+    order = np.argsort(level, kind="stable")  # by level, then hash
     least = n - -(-percent * n // 100)
     cost = np.exp2(np.sort(level)[: least + 1].astype(float)).mean()
     matches = 1 + n // STEP * (1 if cost < 2 else 2 if cost < 8 else 3)
-    return ordered[: least + matches], matches
+    return shingles[order], min(n, least + matches), matches
 
 
 def _forest(rows: pa.Table, percent: int) -> pa.Table:
     """Links that join the classes of a cell, leaving out those already joined."""
     keys, groups = rows["class"].to_numpy(), rows["component"].to_numpy()
-    prefixes = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows["prefix"]]
     sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows["shingles"]]
+    prefixes = [s[:reach] for s, reach in zip(sets, rows["reach"].to_pylist())]
     matches, sizes = rows["matches"].to_numpy(), np.array([len(s) for s in sets])
     n = len(keys)
     _, at, count = np.unique(np.concatenate(prefixes), return_inverse=True, return_counts=True)
@@ -135,6 +136,29 @@ def _forest(rows: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
 
+def _members(met: DataFrame, percent: int) -> DataFrame:
+    """(cell, class, members): the classes that each cell must compare.
+
+    ``met`` has the prefix shingles that a class shares in each cell.  Partners
+    have at least ``percent`` of its size, so they ask for ``fewest`` shared
+    shingles or more in all.  Cells that together hold less than half of that
+    can be left out on both sides, and a shared cell still remains.
+    """
+    fewest = 1 + F.floor(F.ceil(F.col("n") * percent / 100) / STEP)
+    smallest_first = Window.partitionBy("class").orderBy("shared", "cell")
+    band = F.floor(F.log("n") / float(np.log(100 / percent))).cast("int")
+    kept = (met.withColumn("so_far", F.sum("shared").over(smallest_first))
+            .withColumn("all", F.sum("shared").over(Window.partitionBy("class")))
+            .filter((F.col("all") >= fewest) & (2 * F.col("so_far") >= fewest))
+            .select("cell", "class", band.alias("band")))
+    # Partners are in the same band of sizes or in the next one.
+    near = (kept.groupBy("cell", "band").count()
+            .withColumn("band", F.explode(F.array(*(F.col("band") + i for i in (-1, 0, 1)))))
+            .groupBy("cell", "band").agg(F.sum("count").alias("near")).filter("near > 1"))
+    kept = kept.join(near, ["cell", "band"])
+    return kept.join(kept.groupBy("cell").agg(F.count("*").alias("members")), "cell").select("cell", "class", "members")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5, key: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """(key, n_shingles, component_id) for every document.
@@ -144,6 +168,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5, key: str
     Null and empty texts, and texts without words, have no shingles and no
     links.  Shingles are compared by 64-bit hashes.
     """
+    bound_batches(docs.sparkSession)
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     surveyed = stored(survey(texts, width), "shingles")
     levels = docs.sparkSession.sparkContext.broadcast(frequency_levels(surveyed))
@@ -153,7 +178,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5, key: str
     def post(batches):
         for _, rows in _texts(batches):
             found = {shingles.tobytes(): shingles for shingles in shingle_sets(rows, width) if len(shingles)}
-            prefixes = [prefix(s, levels.value, percent)[0] for s in found.values()]
+            prefixes = [s[:reach] for s, reach, _ in (ordered(s, levels.value, percent) for s in found.values())]
             sizes = [len(p) for p in prefixes]
             keys = np.array([class_of(data) for data in found], np.int64)
             yield pa.RecordBatch.from_pydict({
@@ -166,24 +191,19 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5, key: str
            .withColumns({"cell": F.min("class").over(at_token), "last": F.max("class").over(at_token)})
            .filter("cell < last").groupBy("cell", "class").agg(F.count("*").alias("shared"), F.first("n").alias("n")))
     met = stored(met, "cells")
-    # A partner has at least percent of the shingles, so it asks for this many matches or more.
-    fewest = 1 + F.floor(F.ceil(F.col("n") * percent / 100) / STEP)
-    able = met.groupBy("class").agg(F.sum("shared").alias("shared"), F.first("n").alias("n")).filter(F.col("shared") >= fewest)
-    members = met.select("cell", "class").join(able.select("class"), "class")
-    sizes = members.groupBy("cell").agg(F.count("*").alias("members")).filter("members > 1")
-    members = stored(members.join(sizes, "cell"), "members")
+    members = stored(_members(met, percent), "members")
 
     def build(batches):
         for part, rows in _texts(batches):
-            made = [(s, *prefix(s, levels.value, percent)) for s in shingle_sets(rows, width)]
+            made = [ordered(s, levels.value, percent) for s in shingle_sets(rows, width)]
             yield pa.RecordBatch.from_arrays(
                 [part.column("class"), pa.array([s.tobytes() for s, _, _ in made], pa.binary()),
-                 pa.array([p.tobytes() for _, p, _ in made], pa.binary()), pa.array([m for _, _, m in made], pa.int32())],
-                names=["class", "shingles", "prefix", "matches"])
+                 pa.array([r for _, r, _ in made], pa.int32()), pa.array([m for _, _, m in made], pa.int32())],
+                names=["class", "shingles", "reach", "matches"])
 
     wanted = classes.join(members.select("class").distinct(), "class").select("class", "id")
     sets = stored(texts.join(wanted, "id").select("class", "text")
-                  .mapInArrow(build, "class long, shingles binary, prefix binary, matches int"), "sets")
+                  .mapInArrow(build, "class long, shingles binary, reach int, matches int"), "sets")
 
     def compare(dealt: DataFrame) -> DataFrame:
         """Links found among rows of (cell, one, two, class, component)."""

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
@@ -29,6 +29,11 @@ def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
         yield batch.slice(start, end - start)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Pass fewer rows at a time to Python than Spark's default, since texts are long."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2500")
+
+
 def map_texts(
     df: DataFrame,
     column: str,
@@ -49,6 +54,8 @@ def map_texts(
     schema = StructType([f for f in df.schema if f.name in kept] + list(new))
     types = [to_arrow_type(f.dataType) for f in new]
 
+    bound_batches(df.sparkSession)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = prepare()
         for batch in batches:
