@@ -215,7 +215,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5, key: str
                            F.pmod(F.xxhash64("class", "cell"), parts).cast("int").alias("one"))
     large = dealt.filter("parts > 1")
     pivots = (large.groupBy("cell", "parts").agg(F.slice(F.array_sort(F.collect_set(
-        F.when(F.pmod(F.xxhash64("class"), F.col("parts") * (PART // 16)) == 0, F.col("class")))), 1, PIVOTS).alias("pivot"))
+        F.when(F.pmod(F.xxhash64("class"), F.col("parts") * max(1, PART // 16)) == 0, F.col("class")))), 1, PIVOTS).alias("pivot"))
         .select("cell", "parts", F.explode("pivot").alias("class"))
         .withColumn("one", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
     first = dealt.select("cell", "one", "class").union(pivots.select("cell", "one", "class")).distinct()
