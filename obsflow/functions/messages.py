@@ -7,8 +7,8 @@ integers (``1.0`` does not count) and the measures want numbers (an integer is
 fine; strings and booleans are not).  Bare ``NaN``, ``Infinity`` and
 ``-Infinity`` are numbers.
 
-The payload is parsed once with ``from_json`` into VARIANT-typed fields, which
-keep the JSON type of every value, so the type rules are checked without a
+The payload is parsed once with ``from_json`` into a VARIANT, which keeps the
+JSON type of every value, so the type rules are checked without a
 second parse and without Python.
 """
 
@@ -20,17 +20,9 @@ from pyspark.sql import functions as F
 from obsflow import schemas
 
 PARSED = "_msg"
-CORRUPT = "_corrupt_record"
-
-# Fields read from a message: the seven reading fields plus the location stamp.
-_MESSAGE_DDL = ", ".join(
-    [f"`{name}` VARIANT" for name in (*schemas.READING_FIELDS, "location")]
-    + [f"`{CORRUPT}` STRING"]
-)
 
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "true",
 }
@@ -50,9 +42,24 @@ def readable_payload(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def parse_message(text: Column) -> Column:
-    """Parse message text into a struct of VARIANT fields plus the corrupt text."""
-    return F.from_json(text, _MESSAGE_DDL, _JSON_OPTIONS)
+def parse_elements(text: Column) -> Column:
+    """Text that opens as an object, parsed as the first of two array elements.
+
+    Anything before or after the object gives another number of elements or no
+    array at all.
+    """
+    opens = F.ltrim(text, F.lit(_JSON_SPACE)).startswith(F.lit("{"))
+    return F.when(opens, F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<variant>", _JSON_OPTIONS))
+
+
+def only_object(elements: Column) -> Column:
+    """The object when the text held exactly one, else NULL."""
+    return F.when(F.size(elements) == 2, F.get(elements, F.lit(0)))
+
+
+def parse_object(text: Column) -> Column:
+    """The text as a VARIANT when it is exactly one JSON object, else NULL."""
+    return only_object(parse_elements(text))
 
 
 def is_unreadable(value: Column, text: Column) -> Column:
@@ -65,14 +72,14 @@ def is_unreadable(value: Column, text: Column) -> Column:
     )
 
 
-def is_malformed_parse(unreadable: Column, parsed: Column) -> Column:
-    """Malformed: unreadable, empty, or not one JSON object when parsed."""
-    return unreadable | parsed.isNull() | parsed.getField(CORRUPT).isNotNull()
+def field(message: Column, name: str) -> Column:
+    """The value of a key of a parsed object, NULL when absent."""
+    return F.try_variant_get(message, f"$.{name}", "variant")
 
 
-def is_malformed(value: Column, text: Column, parsed: Column) -> Column:
-    """True when the payload is NULL, empty, invalid UTF-8 or not one JSON object."""
-    return is_malformed_parse(is_unreadable(value, text), parsed)
+def object_keys(message: Column) -> Column:
+    """The distinct top-level keys of a parsed object, as written."""
+    return F.map_keys(F.try_variant_get(message, "$", "map<string,variant>"))
 
 
 def _json_type(v: Column) -> Column:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from obsflow import schemas
 from obsflow.functions import messages
 from obsflow.operators import readings as R
 
@@ -18,8 +19,8 @@ _BODY_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_re
 _CW_TYPE_DDL = "`current_weather` VARIANT, `_corrupt_record` STRING"
 
 
-def _body_is_object(body: Column, parsed: Column) -> Column:
-    return ~messages.is_malformed(body, body, parsed)
+def _body_is_object(body: Column) -> Column:
+    return messages.parse_object(body).isNotNull()
 
 
 def _utc_day(ts: Column) -> Column:
@@ -38,7 +39,7 @@ def classify_fetches(fetches: DataFrame) -> DataFrame:
     outcome = (
         F.when(F.col("error").isNotNull() | status.isNull(), F.lit("transport_errors"))
         .when(~status.between(200, 399), F.lit("http_errors"))
-        .when(~_body_is_object(F.col("body"), b), F.lit("bad_bodies"))
+        .when(~_body_is_object(F.col("body")), F.lit("bad_bodies"))
         .when(~cw_object, F.lit("no_current"))
         .otherwise(F.lit("ok"))
     )
@@ -88,7 +89,7 @@ def build_messages(fetches: DataFrame, stations: DataFrame) -> DataFrame:
     ok = (
         F.col("error").isNull()
         & F.col("http_status").between(200, 399)
-        & _body_is_object(F.col("body"), b)
+        & _body_is_object(F.col("body"))
     )
     good = with_parse.filter(F.coalesce(ok, F.lit(False)))
     coords = (
@@ -102,12 +103,15 @@ def build_messages(fetches: DataFrame, stations: DataFrame) -> DataFrame:
     # spliced in front of the two stamps, so keys and values stay as received.
     cw = F.trim(b.getField("current_weather"))
     members = F.trim(F.substring(cw, F.lit(2), F.length(cw) - F.lit(2)))
-    members = F.when(cw.startswith("{") & cw.endswith("}"), members).otherwise(F.lit(""))
+    whole = messages.field(messages.parse_object(F.col("body")), "current_weather")
+    is_object = messages.parse_object(cw).isNotNull() & (F.schema_of_variant(whole) != "STRING")
+    members = F.when(is_object, members).otherwise(F.lit(""))
     ts = F.unix_micros(F.col("requested_at")) / F.lit(1e6)
     location = F.when(F.col("_registered"), F.struct(F.col("lat").alias("lat"), F.col("lon").alias("lon")))
     stamps = F.to_json(
         F.struct(ts.alias("timestamp"), location.alias("location")), {"ignoreNullFields": "false"}
     )
+    stamps = F.regexp_replace(stamps, '"(NaN|-?Infinity)"', "$1")  # numbers, not text
     stamp_members = F.substring(stamps, F.lit(2), F.length(stamps) - F.lit(2))
     head = F.when(members == F.lit(""), F.lit("")).otherwise(F.concat(members, F.lit(",")))
     text = F.concat(F.lit("{"), head, stamp_members, F.lit("}"))
@@ -122,14 +126,32 @@ def build_messages(fetches: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
+def as_topic(msgs: DataFrame, topic: str = "obs.raw", cycle: int = 0) -> DataFrame:
+    """Messages in the shape of the raw topic, followed by their fetch and station id.
+
+    Each task's messages form one partition.  Offsets count from 0 there, and
+    from a later start in each later cycle.
+    """
+    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    return msgs.select(
+        "key", "value", F.lit(topic).alias("topic"), F.spark_partition_id().alias("partition"),
+        (F.lit(cycle).cast("long") * F.lit(1 << 33) + place).alias("offset"),
+        F.timestamp_micros((F.col("timestamp") * F.lit(1e6)).cast("long")).alias("timestamp"),
+        F.lit(0).alias("timestampType"), "fetch_id", "station_id",
+    )
+
+
+def read_observations(records: DataFrame) -> DataFrame:
+    """What a reader decodes from published messages, with their fetch and station id."""
+    stamp = messages.json_double(messages.field(
+        messages.parse_object(messages.payload_text(F.col("value"))), "timestamp"))
+    return R.decode_messages(records).select(
+        "fetch_id", "station_id", *schemas.READING_FIELDS, stamp.alias("timestamp"), "lat", "lon")
+
+
 def ingest_observations(fetches: DataFrame, stations: DataFrame) -> DataFrame:
     """Messages for successful fetches with the fields a reader decodes from them."""
-    msgs = build_messages(fetches, stations)
-    decoded = R.decode_messages(msgs.withColumnsRenamed({"lat": "_lat", "lon": "_lon"}))
-    return decoded.select(
-        "fetch_id", "station_id", "time", "interval", "temperature", "windspeed", "winddirection",
-        "is_day", "weathercode", "timestamp", F.col("_lat").alias("lat"), F.col("_lon").alias("lon"),
-    )
+    return read_observations(as_topic(build_messages(fetches, stations)))
 
 
 # Reference SQL (DuckDB dialect) over the fetch log ``fetch_responses``.

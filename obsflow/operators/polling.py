@@ -92,7 +92,5 @@ def fetch_observations(stations: DataFrame, transport: Transport | None = None,
 
 
 def with_fetch_ids(responses: DataFrame, cycle: int = 0) -> DataFrame:
-    """Give each response a unique ``fetch_id`` (cycle number in the high bits)."""
-    return responses.withColumn(
-        "fetch_id", (F.lit(cycle).cast("long") * F.lit(1 << 40)) + F.monotonically_increasing_id()
-    )
+    """Give each response a ``fetch_id``: a hash of the station, the request time and the cycle."""
+    return responses.withColumn("fetch_id", F.xxhash64("station_id", "requested_at", F.lit(cycle)))

@@ -37,6 +37,15 @@ def _barrier(df: DataFrame, name: str, value) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(value.alias(name)))))
 
 
+def parse_messages(raw: DataFrame) -> DataFrame:
+    """Add the parsed payload, NULL when it is not one JSON object."""
+    raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    text = messages.payload_text(F.col("value"))
+    elements = F.when(~messages.is_unreadable(F.col("value"), text), messages.parse_elements(text))
+    parsed = _barrier(raw, "_elements", elements)
+    return _barrier(parsed, messages.PARSED, messages.only_object(F.col("_elements"))).drop("_elements")
+
+
 def decode_messages(raw: DataFrame) -> DataFrame:
     """Decode every record, one row out per row in.
 
@@ -46,26 +55,14 @@ def decode_messages(raw: DataFrame) -> DataFrame:
     as UTC (NULL when the time is not exact).  The payload is parsed exactly
     once and the decoded fields are computed once per record.
     """
-    text = messages.payload_text(F.col("value"))
-    parsed = raw.select(
-        "*",
-        F.inline(F.array(F.struct(
-            messages.parse_message(text).alias(messages.PARSED),
-            messages.is_unreadable(F.col("value"), text).alias("_unreadable"),
-        ))),
-    )
+    parsed = parse_messages(raw)
     msg = F.col(messages.PARSED)
-    bad = messages.is_malformed_parse(F.col("_unreadable"), msg)
-    fields = [
-        F.when(~bad, messages.json_field(msg.getField(name), name)).alias(name)
-        for name in schemas.READING_FIELDS
-    ]
-    loc = msg.getField("location")
-    fields.append(F.when(~bad, messages.location_coordinate(loc, "lat")).alias("lat"))
-    fields.append(F.when(~bad, messages.location_coordinate(loc, "lon")).alias("lon"))
-    fields.append(bad.alias("malformed"))
+    fields = [messages.json_field(messages.field(msg, name), name).alias(name) for name in schemas.READING_FIELDS]
+    location = messages.field(msg, "location")
+    fields += [messages.location_coordinate(location, axis).alias(axis) for axis in ("lat", "lon")]
+    fields.append(msg.isNull().alias("malformed"))
     decoded = _barrier(parsed, "_fields", F.struct(*fields)).select("*", "_fields.*").drop(
-        messages.PARSED, "_unreadable", "_fields"
+        messages.PARSED, "_fields"
     )
     return _barrier(decoded, "observed_at", timefmt.parse_utc_minute(F.col("time")))
 

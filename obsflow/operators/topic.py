@@ -56,16 +56,9 @@ def duplicate_delivery_report(raw: DataFrame) -> DataFrame:
     return out.select(*PARTITION, "rows", "records", (F.col("rows") - F.col("records")).alias("copies"), "resent")
 
 
-# Bare non-numeric numbers at a value position; replaced by 0 before listing
-# keys, as the key lister accepts standard JSON numbers only.
-_NON_NUMERIC = r"(?<=[:\[,][ \t\n\r]{0,64})(-?Infinity|NaN)(?=[ \t\n\r]*[,\]}])"
-
-
 def payload_key_profile(raw: DataFrame) -> DataFrame:
     """Top-level keys of well-formed payloads and how many messages hold each."""
-    objects = R.decode_messages(raw).filter(~F.col("malformed"))
-    text = F.regexp_replace(messages.payload_text(F.col("value")), _NON_NUMERIC, "0")
-    keys = objects.select(F.explode(F.array_distinct(F.json_object_keys(text))).alias("key_name"))
+    keys = R.parse_messages(raw).select(F.explode(messages.object_keys(F.col(messages.PARSED))).alias("key_name"))
     return keys.groupBy("key_name").agg(F.count(F.lit(1)).alias("messages"))
 
 

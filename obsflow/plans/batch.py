@@ -22,7 +22,7 @@ from obsflow.sources import tables
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
     session.prepare(spark)
-    return tables.spread(tables.raw_messages(spark, folder))
+    return tables.raw_messages(spark, folder)
 
 
 def _accepted(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,12 +248,7 @@ def ingest_observations_published(spark: SparkSession, folder: str) -> DataFrame
     read back and decoded; each row carries its fetch and station id."""
     session.prepare(spark)
     msgs = FX.build_messages(tables.fetch_responses(spark, folder), tables.stations(spark, folder))
-    back = _published(spark, "ingest", msgs)
-    decoded = R.decode_messages(back.withColumnsRenamed({"lat": "_lat", "lon": "_lon"}))
-    return decoded.select(
-        "fetch_id", "station_id", *schemas.READING_FIELDS, "timestamp",
-        F.col("_lat").alias("lat"), F.col("_lon").alias("lon"),
-    )
+    return FX.read_observations(_published(spark, "ingest", FX.as_topic(msgs)))
 
 
 def aggregate_table_roundtrip(spark: SparkSession, folder: str) -> DataFrame:

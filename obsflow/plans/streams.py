@@ -21,13 +21,13 @@ from obsflow.streaming import control, summary, topic_jobs
 
 # Most records in one backfill micro-batch; files are capped at a quarter of it
 # and replayed four per trigger.
-BACKFILL_RECORDS_PER_BATCH = 5000
+BACKFILL_RECORDS_PER_BATCH = 1_000_000
 FILES_PER_TRIGGER = 4
 
 
 def _topic(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw topic table as a stream, spread over the session's parallelism."""
-    return raw_stream.table_stream(spark, folder, spread_to=spark.sparkContext.defaultParallelism)
+    """The raw topic table as a stream."""
+    return raw_stream.table_stream(spark, folder)
 
 
 def _without_batch(df: DataFrame) -> DataFrame:

@@ -15,12 +15,13 @@ from pyspark.sql import SparkSession
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC.
+    """Pin the session time zone to UTC and accept JSON objects that repeat a key.
 
     Stored window bounds are zone-less wall-clock values and message stamps
     are UTC instants; a UTC session keeps every conversion explicit.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 
@@ -28,8 +29,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    When neither is set, as in a local test session, a fresh local folder is
-    created and registered so later calls agree.
+    When neither is set, a local session gets a fresh local folder, which is
+    registered so later calls agree; on a cluster, whose machines could not
+    share it, that is an error.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -37,6 +39,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
             "spark.checkpoint.dir", None
         )
+    if not root and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="obsflow-ckpt-")
     if not sc.getCheckpointDir():

@@ -21,7 +21,7 @@ from obsflow import schemas
 
 def create_if_absent(spark: SparkSession, path: str) -> None:
     """Create an empty table at ``path`` unless one exists; existing rows stay."""
-    spark.createDataFrame([], schemas.AGGREGATE).write.mode("ignore").parquet(path)
+    spark.createDataFrame([], schemas.AGGREGATE).write.mode("ignore").partitionBy("batch_id").parquet(path)
 
 
 def _shaped(df: DataFrame, batch_id: int | None) -> DataFrame:
@@ -30,20 +30,25 @@ def _shaped(df: DataFrame, batch_id: int | None) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.AGGREGATE.fields])
 
 
+def _one_file(batch: DataFrame) -> DataFrame:
+    """Gather a micro-batch's rows, one per window it touched, for one file."""
+    return batch.repartition("batch_id")
+
+
 def append_rows(df: DataFrame, path: str) -> None:
     """Append rows already shaped like the table (with ``batch_id``)."""
-    _shaped(df, None).write.mode("append").parquet(path)
+    _shaped(df, None).write.mode("append").partitionBy("batch_id").parquet(path)
 
 
 def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Append one micro-batch's window revisions under its batch id."""
-    _shaped(df, batch_id).write.mode("append").parquet(path)
+    _one_file(_shaped(df, batch_id)).write.mode("append").partitionBy("batch_id").parquet(path)
 
 
 def replace_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Store one micro-batch's revisions, replacing an earlier write of it."""
     (
-        _shaped(df, batch_id)
+        _one_file(_shaped(df, batch_id))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
@@ -53,7 +58,7 @@ def replace_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def read(spark: SparkSession, path: str) -> DataFrame:
     """The stored table with its columns in table order."""
-    df = spark.read.parquet(path)
+    df = spark.read.schema(schemas.AGGREGATE).parquet(path)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.AGGREGATE.fields])
 
 

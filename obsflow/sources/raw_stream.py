@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from obsflow import schemas
+from obsflow.sources.tables import table_path
 
 ENVELOPE_COLUMNS = tuple(schemas.RAW_ENVELOPE.fieldNames())
 
@@ -52,9 +53,10 @@ def file_stream(
 
     ``file_glob`` restricts the files (for example one table's file in a
     folder of tables); ``max_files_per_trigger`` bounds each micro-batch.
-    Files are taken oldest first, so each file is one unit of replay.
+    Files are taken oldest first, so each file is one unit of replay.  A file
+    that is gone by the time it is read is skipped.
     """
-    reader = spark.readStream.schema(schemas.RAW_ENVELOPE)
+    reader = spark.readStream.schema(schemas.RAW_ENVELOPE).option("ignoreMissingFiles", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -62,14 +64,16 @@ def file_stream(
     return reader.parquet(folder).select(*ENVELOPE_COLUMNS)
 
 
-def table_stream(spark: SparkSession, tables_folder: str, max_files_per_trigger: int | None = None,
-                 spread_to: int | None = None) -> DataFrame:
+def table_stream(spark: SparkSession, tables_folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The ``raw_messages`` table of a folder of tables, read as a stream.
 
-    A table stored as one file with one row group arrives as a single split;
-    ``spread_to`` redistributes each micro-batch round-robin over that many
-    tasks before decoding.  Sources that already arrive in many splits (a
-    Kafka topic's partitions, a landed folder of many files) do not need it.
+    The table may be one Parquet file or a folder of many.
     """
-    stream = file_stream(spark, tables_folder, "raw_messages.parquet", max_files_per_trigger)
-    return stream.repartition(spread_to) if spread_to else stream
+    path = table_path(tables_folder, "raw_messages")
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(place):
+        raise FileNotFoundError(path)
+    if files.getFileStatus(place).isDirectory():
+        return file_stream(spark, path, None, max_files_per_trigger)
+    return file_stream(spark, tables_folder, "raw_messages.parquet", max_files_per_trigger)

@@ -34,20 +34,3 @@ def fetch_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_aggregates(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "stream_aggregates")
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a batch scan over the cluster when it arrives in too few splits.
-
-    A large table is read in many splits and is left alone.  A table stored
-    as a few unsplittable row groups would otherwise be decoded by a handful
-    of tasks; it is redistributed round-robin over ``min_partitions``
-    (default: the session's default parallelism).  The check is made on the
-    planned scan, without running a job.
-    """
-    if df.isStreaming:
-        return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

@@ -23,7 +23,16 @@ def run_until_any_ends(queries: Sequence[StreamingQuery], poll_seconds: float =
             raise err
 
 
-def run_all_to_completion(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for every query (for example ``availableNow`` catch-up runs)."""
+def run_all_to_completion(queries: Sequence[StreamingQuery], poll_seconds: float = 0.1) -> None:
+    """Wait for every query (for example ``availableNow`` catch-up runs).
+
+    If one fails, the others are stopped at once and its error is raised.
+    """
+    while any(q.isActive for q in queries) and not any(q.exception() for q in queries):
+        time.sleep(poll_seconds)
+    for q in queries:
+        if q.isActive:
+            q.stop()
     for q in queries:
-        q.awaitTermination()
+        if (err := q.exception()) is not None:
+            raise err

@@ -8,7 +8,6 @@ and publishes them.  The trigger interval is the poll period.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from obsflow.operators import fetches as FX
@@ -24,10 +23,7 @@ def publish_cycle(stations: DataFrame, transport: P.Transport, topic_path: str,
     responses = P.with_fetch_ids(P.fetch_observations(stations, transport), cycle).persist()
     try:
         msgs = FX.build_messages(responses, stations)
-        created = F.timestamp_micros((F.col("timestamp") * F.lit(1e6)).cast("long"))
-        records = msgs.select(
-            "key", "value", F.lit(topic).alias("topic"), created.alias("timestamp"), "fetch_id", "station_id"
-        )
+        records = FX.as_topic(msgs, topic, cycle)
         topic_folder.write_folder(records, topic_path)
     finally:
         responses.unpersist()

@@ -14,8 +14,8 @@ from tests import brute_force as bf
 from tests.helpers import read_rows
 
 COMPLETE = (
-    '{"time": "2026-04-18T10:00", "interval": 900, "temperature": 30.5, "windspeed": 10.2, '
-    '"winddirection": 120, "is_day": 1, "weathercode": 2}'
+    '{"time": "2026-02-11T03:25", "interval": 3600, "temperature": 24.5, "windspeed": 17.5, '
+    '"winddirection": 310, "is_day": 0, "weathercode": 61}'
 )
 
 
@@ -36,8 +36,8 @@ def decode(spark, payloads):
 def test_complete_reading(spark):
     (row,) = decode(spark, [COMPLETE])
     assert not row.malformed
-    assert (row.time, row.interval, row.temperature, row.windspeed) == ("2026-04-18T10:00", 900, 30.5, 10.2)
-    assert (row.winddirection, row.is_day, row.weathercode) == (120.0, 1, 2)
+    assert (row.time, row.interval, row.temperature, row.windspeed) == ("2026-02-11T03:25", 3600, 24.5, 17.5)
+    assert (row.winddirection, row.is_day, row.weathercode) == (310.0, 0, 61)
     out = Q.decoded_readings(envelope(spark, [COMPLETE]))
     assert out.columns[3:10] == list(schemas.READING_FIELDS)
 
@@ -46,16 +46,16 @@ def test_complete_reading_summary(spark):
     from obsflow.operators import windows as W
 
     (row,) = W.window_summary(R.readings_from_raw(envelope(spark, [COMPLETE]))).collect()
-    assert str(row.window_start) == "2026-04-18 17:00:00"
-    assert str(row.window_end) == "2026-04-18 17:05:00"
-    assert (row.avg_temperature, row.max_windspeed) == (30.5, 10.2)
-    assert (row.wind_level, row.day_night, row.weather_category) == ("medium", "day", "cloudy")
+    assert str(row.window_start) == "2026-02-11 10:25:00"
+    assert str(row.window_end) == "2026-02-11 10:30:00"
+    assert (row.avg_temperature, row.max_windspeed) == (24.5, 17.5)
+    assert (row.wind_level, row.day_night, row.weather_category) == ("high", "night", "rain")
 
 
 def test_not_json_is_malformed_and_dropped(spark):
-    (row,) = decode(spark, ["invalid-json"])
+    (row,) = decode(spark, ["gale warning"])
     assert row.malformed and row.time is None and row.temperature is None
-    assert Q.well_formed(envelope(spark, ["invalid-json"])).count() == 0
+    assert Q.well_formed(envelope(spark, ["gale warning"])).count() == 0
 
 
 def test_partial_reading(spark):
@@ -172,3 +172,20 @@ def test_stage_views_nest(spark, odd):
     assert required.count() <= kept.count() and timed.count() <= required.count()
     assert timed.count() == R.readings_from_raw(raw).count()
     assert timed.columns == ["topic", "partition", "offset", "time", "event_time"]
+
+
+def test_exactly_one_object(spark):
+    # Payloads made up for this test.
+    reading = '{"time": "2026-02-11T03:25", "temperature": 3, "windspeed": 2, "location": {"lat": 1, "lat": 2, "lon": 5}}'
+    rows = decode(spark, [reading, reading + '{"b": 2}', reading + " trailing }", reading + "}", reading + ",1", " " + reading + "\n"])
+    assert [r.malformed for r in rows] == [False, True, True, True, True, False]
+    assert (rows[0].lat, rows[0].lon) == (2.0, 5.0)
+
+
+def test_keys_are_kept_as_written(spark):
+    from obsflow.operators import topic
+
+    # Payloads made up for this test.
+    payloads = ['{"x,NaN,y": 1, "c":' + " " * 100 + 'NaN}', '{"c": +Infinity, "c": 2}', "{broken"]
+    found = {r.key_name: r.messages for r in topic.payload_key_profile(envelope(spark, payloads)).collect()}
+    assert found == {"x,NaN,y": 1, "c": 2}

@@ -37,4 +37,4 @@ def test_top_k_per_location_limits_before_shuffle(spark, sf001):
     df = L.latest_windows_per_station(summary)
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in plan or "Window" in plan
+    assert "WindowGroupLimit" in plan
