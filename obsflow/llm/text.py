@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 #: Text bytes handled at once in a task; a longer text forms a slice of its own.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 #: Splits a text into the pieces that byte-level BPE encodes one by one.
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -31,7 +31,7 @@ def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
 
 def bound_batches(spark: SparkSession) -> None:
     """Pass fewer rows at a time to Python than Spark's default, since texts are long."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2500")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1500")
 
 
 def map_texts(
