@@ -148,10 +148,16 @@ def extract(pages: DataFrame, key: str = "page_id", url: str = "url", page: str
     rows = pages.select(F.col(key).alias("page"), F.col(url).alias("url"), host.alias("host"), F.col(page).alias("html"))
     parsed = stored(map_texts(rows, "html", f"blocks {BLOCKS}", lambda: lambda texts: [[blocks(t) for t in texts]],
                               keep_text=False), "blocks")
-    low = (importances(parsed).filter(F.col("importance") < least)
-           .groupBy("host").agg(F.collect_set("node").alias("low")))
+    # Only pages with branches whose markup does not tell their role need the
+    # site's evidence; it reaches them by page, so a large site is no hot key.
+    unsure = F.exists("blocks", lambda b: b["known"] == 0)
+    nodes = F.transform(F.filter("blocks", lambda b: b["known"] == 0), lambda b: b["node"])
+    low = (parsed.filter(unsure).select("page", "host", F.explode(F.array_distinct(nodes)).alias("node"))
+           .join(importances(parsed).filter(F.col("importance") < least), ["host", "node"])
+           .groupBy("page", "host").agg(F.collect_set("node").alias("low")))
+    judged = (parsed.filter(~unsure).withColumn("low", F.lit(None).cast("array<bigint>"))
+              .unionByName(parsed.filter(unsure).join(low, ["page", "host"], "left")))
     kept = F.filter("blocks", lambda b: (b["known"] > 0) | (
         (b["known"] == 0) & ~F.array_contains(F.coalesce("low", F.array().cast("array<bigint>")), b["node"])))
-    return (parsed.join(low, "host", "left")
-            .select(F.col("page").alias(key), F.col("url").alias(url),
-                    F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n").alias("text")))
+    return (judged.select(F.col("page").alias(key), F.col("url").alias(url),
+                          F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n").alias("text")))
