@@ -73,6 +73,28 @@ def fetch_latency_quantiles(fetches: DataFrame, accuracy: int = 10000) -> DataFr
     )
 
 
+def station_poll_coverage(fetches: DataFrame, stations: DataFrame, default_seconds: int = 60) -> DataFrame:
+    """Polls made and polls expected, per station and UTC day of the fetch log's span.
+
+    Days without polls are included.  A station's ``poll_seconds`` sets what is
+    expected, from the day of its registration on; ``default_seconds`` stands
+    in where it is missing or below 1.  An unregistered station expects NULL.
+    """
+    polls = fetches.groupBy("station_id", _utc_day(F.col("requested_at")).alias("day")).agg(
+        F.count(F.lit(1)).alias("polls"))
+    span = polls.select(F.struct(F.min("day").alias("first"), F.max("day").alias("last"))).scalar()
+    seconds = F.when(F.col("poll_seconds") >= 1, F.col("poll_seconds")).otherwise(default_seconds)
+    registered = stations.select("station_id", (86_400 / seconds).alias("_rate"),
+                                 _utc_day(F.col("created_at")).alias("_since"))
+    known = polls.select("station_id").distinct().join(registered, "station_id", "full")
+    calendar = known.withColumn("day", F.explode(F.sequence(span["first"], span["last"])))
+    expected = F.when(F.col("day") < F.col("_since"), F.lit(0.0)).otherwise(F.col("_rate"))
+    made = F.coalesce("polls", F.lit(0))
+    return calendar.join(polls, ["station_id", "day"], "left").select(
+        "station_id", "day", made.alias("polls"), expected.alias("expected_polls"),
+        F.when(expected > 0, made / expected).alias("coverage"))
+
+
 def build_messages(fetches: DataFrame, stations: DataFrame) -> DataFrame:
     """Raw messages the poller publishes for successful fetches.
 
@@ -174,3 +196,24 @@ SELECT station_id, day, count(*) AS requests,
        count_if(outcome = 'no_current') AS no_current
 FROM c GROUP BY station_id, day
 """
+
+STATION_POLL_COVERAGE_SQL = """
+WITH polls AS (
+  SELECT station_id, CAST(timezone('UTC', requested_at) AS DATE) AS day, count(*) AS polls
+  FROM fetch_responses GROUP BY ALL
+), days AS (
+  SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM polls
+), ids AS (
+  SELECT station_id FROM stations UNION SELECT station_id FROM polls
+), expected AS (
+  SELECT i.station_id, d.day,
+         CASE WHEN s.station_id IS NULL THEN NULL
+              WHEN d.day < CAST(timezone('UTC', s.created_at) AS DATE) THEN 0.0::DOUBLE
+              ELSE 86400::DOUBLE / CASE WHEN s.poll_seconds >= 1 THEN s.poll_seconds ELSE 60 END
+         END AS expected_polls
+  FROM ids i CROSS JOIN days d LEFT JOIN stations s USING (station_id)
+)
+SELECT station_id, day, coalesce(polls, 0) AS polls, expected_polls,
+       coalesce(polls, 0) / nullif(expected_polls, 0) AS coverage
+FROM expected LEFT JOIN polls USING (station_id, day)
+"""

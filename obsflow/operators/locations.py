@@ -17,6 +17,8 @@ from obsflow.operators import readings as R
 from obsflow.operators import windows as W
 
 LOCATION = ("lat", "lon")
+#: Mean radius of the earth.
+EARTH_KM = 6371.0
 _KEPT = ("event_time", *schemas.READING_FIELDS[1:], *R.ARRIVAL_ORDER)
 
 
@@ -114,6 +116,79 @@ def station_reporting_sessions(distinct: DataFrame, gap_minutes: int = 60) -> Da
     ).drop("_sid")
 
 
+def observation_jumps(distinct: DataFrame, temperature: float = 10.0, windspeed: float = 30.0) -> DataFrame:
+    """Observations that differ from their location's one before by more than a bound.
+
+    ``jumps`` names the measures that did.  A difference that is NaN is no
+    jump.  Readings without a coordinate are left out, since they may come
+    from several stations.  A location holds one row per observation time, so
+    ordering it stays small however often it is polled.
+    """
+    bounds = {"temperature": temperature, "windspeed": windspeed}
+    before = Window.partitionBy(*LOCATION).orderBy("event_time")
+    columns = ("time", *bounds)
+    located = distinct.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
+        *LOCATION, "event_time", *columns)
+    compared = located.withColumns({f"previous_{c}": F.lag(c).over(before) for c in columns})
+
+    def jump(measure: str):
+        apart = F.abs(F.col(measure) - F.col(f"previous_{measure}"))
+        return F.when(~F.isnan(apart) & (apart > bounds[measure]), F.lit(measure))
+
+    return (
+        compared.withColumn("jumps", F.array_compact(F.array(*map(jump, bounds))))
+        .filter(F.size("jumps") > 0)
+        .select(*LOCATION, *[c for name in columns for c in (name, f"previous_{name}")], "jumps")
+    )
+
+
+def hourly_temperatures(distinct: DataFrame) -> DataFrame:
+    """Mean temperature per location and hour, over finite values at valid coordinates."""
+    finite = ~F.isnan("temperature") & (F.abs("temperature") < float("inf"))
+    placed = distinct.filter(F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180) & finite)
+    hourly = placed.groupBy(*LOCATION, F.window("event_time", "1 hour").alias("_w")).agg(
+        F.avg("temperature").alias("temperature"))
+    return hourly.select(*LOCATION, F.col("_w.start").alias("hour"), "temperature")
+
+
+def nearby_locations(locations: DataFrame, km: float = 100.0) -> DataFrame:
+    """Pairs (lat, lon, near_lat, near_lon) of distinct locations at most ``km`` apart.
+
+    Points on the sphere fall into cubes as wide as the distance, so a
+    neighbour lies in the same cube or one of the 26 around it, also across
+    the date line and the poles.  Only locations that share a cube are compared.
+    """
+    lat, lon = F.radians("lat"), F.radians("lon")
+    axes = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
+    cubes = locations.select(*LOCATION, *[
+        F.floor(axis * (EARTH_KM / (km * 1.001))).alias(f"_{i}") for i, axis in enumerate(axes)])
+    around = cubes
+    for i in range(3):
+        around = around.withColumn(f"_{i}", F.explode(F.sequence(F.col(f"_{i}") - 1, F.col(f"_{i}") + 1)))
+    near = cubes.withColumnsRenamed({"lat": "near_lat", "lon": "near_lon"})
+    half = [F.sin((F.radians(f"near_{c}") - F.radians(c)) / 2) for c in LOCATION]
+    share = half[0] * half[0] + half[1] * half[1] * (F.cos(F.radians("lat")) * F.cos(F.radians("near_lat")))
+    distance = 2 * EARTH_KM * F.asin(F.sqrt(F.least(share, F.lit(1.0))))
+    other = (F.col("lat") != F.col("near_lat")) | (F.col("lon") != F.col("near_lon"))
+    return around.join(near, ["_0", "_1", "_2"]).filter(other & (distance <= km)).select(
+        *LOCATION, "near_lat", "near_lon")
+
+
+def neighbour_temperatures(hourly: DataFrame, km: float = 100.0) -> DataFrame:
+    """Each hourly temperature beside the median of those measured nearby in that hour.
+
+    ``hourly`` is read three times, so pass a stored table.
+    """
+    pairs = nearby_locations(hourly.select(*LOCATION).distinct(), km).withColumnsRenamed(
+        {"lat": "_lat", "lon": "_lon", "near_lat": "lat", "near_lon": "lon"})
+    around = hourly.join(pairs, list(LOCATION)).groupBy("_lat", "_lon", "hour").agg(
+        F.count(F.lit(1)).alias("neighbours"), F.median("temperature").alias("neighbour_temperature"))
+    around = around.withColumnsRenamed({"_lat": "lat", "_lon": "lon"})
+    return hourly.join(around, [*LOCATION, "hour"], "left").select(
+        *LOCATION, "hour", "temperature", F.coalesce("neighbours", F.lit(0)).alias("neighbours"),
+        "neighbour_temperature")
+
+
 def arrival_lag_seconds():
     """Record creation time minus observation time (read as UTC), in seconds."""
     obs = timefmt.epoch_micros_utc(timefmt.parse_utc_minute(F.col("time")))

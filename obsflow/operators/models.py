@@ -147,3 +147,53 @@ def temperature_forecast(summary: DataFrame, horizon: int = 12, recent: int = 6,
         (F.col("window_start") + step).alias("window_end"),
         pred.alias("predicted_temperature"),
     )
+
+
+def _attach(left: DataFrame, right: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    return left.join(right, list(keys), "left")
+
+
+def daily_cycle_forecast(train: DataFrame, wanted: DataFrame, weight: float = 3.0,
+                         unknown: float = 15.0) -> DataFrame:
+    """Add ``forecast``, a temperature learned from ``train``, to rows with lat, lon and window_start.
+
+    Three averages add up: that of the hour of day everywhere, how much the
+    location is off it, and how much the location is off both at that hour.
+    The last two shrink towards 0 as if ``weight`` windows more had been seen
+    there, so a location with little history follows the others.
+    Without any history the forecast is ``unknown``.
+    """
+    rows = train.select(*LOCATION, F.hour("window_start").alias("_hour"), F.col("avg_temperature").alias("_t"))
+    everywhere = rows.groupBy("_hour").agg(F.avg("_t").alias("_everywhere"))
+    off = F.col("_t") - F.col("_everywhere")
+    rows = _attach(rows, everywhere, ("_hour",))
+    here = rows.groupBy(*LOCATION).agg((F.sum(off) / (F.count(F.lit(1)) + weight)).alias("_here"))
+    rows = _attach(rows, here, LOCATION)
+    at_hour = rows.groupBy(*LOCATION, "_hour").agg(
+        (F.sum(off - F.col("_here")) / (F.count(F.lit(1)) + weight)).alias("_at_hour"))
+    overall = train.select(F.avg("avg_temperature")).scalar()
+    found = _attach(wanted.withColumn("_hour", F.hour("window_start")), everywhere, ("_hour",))
+    found = _attach(_attach(found, here, LOCATION), at_hour, (*LOCATION, "_hour"))
+    forecast = (F.coalesce(F.col("_everywhere"), overall, F.lit(unknown))
+                + F.coalesce("_here", F.lit(0.0)) + F.coalesce("_at_hour", F.lit(0.0)))
+    return found.withColumn("forecast", forecast).drop("_hour", "_everywhere", "_here", "_at_hour")
+
+
+def forecast_backtest(summary: DataFrame, days: int = 7) -> DataFrame:
+    """Mean absolute error of forecasts for the last ``days`` days, per location.
+
+    The model sees earlier windows only.  ``naive_error`` is that of repeating
+    the location's last earlier temperature.  ``summary`` is read several
+    times, so pass a stored table.
+    """
+    usable = summary.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull() & _finite("avg_temperature")).select(
+        *LOCATION, "window_start", "avg_temperature")
+    start = F.date_sub(usable.select(F.max(F.to_date("window_start"))).scalar(), days - 1)
+    train = usable.filter(F.to_date("window_start") < start)
+    test = usable.filter(F.to_date("window_start") >= start)
+    last = train.groupBy(*LOCATION).agg(F.max_by("avg_temperature", "window_start").alias("_last"))
+    forecast = _attach(daily_cycle_forecast(train, test), last, LOCATION)
+    return forecast.groupBy(*LOCATION).agg(
+        F.count(F.lit(1)).alias("windows"),
+        F.avg(F.abs(F.col("avg_temperature") - F.col("forecast"))).alias("model_error"),
+        F.avg(F.abs(F.col("avg_temperature") - F.col("_last"))).alias("naive_error"))

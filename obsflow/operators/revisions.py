@@ -39,6 +39,37 @@ def replayed_batches(aggs: DataFrame) -> DataFrame:
     return out.filter(F.col("rows") > F.col("distinct_rows"))
 
 
+def reconcile(expected: DataFrame, stored: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Compare expected window summaries with stored ones, one row per window of either.
+
+    ``status`` is missing (not stored), unexpected (only stored), equal or
+    different; ``differs`` lists the measures that disagree by more than
+    ``tolerance`` of the larger value.  Labels are not compared.
+    """
+    bounds, measures = schemas.AGGREGATE_COLUMNS[:2], schemas.AGGREGATE_COLUMNS[2:6]
+    left = expected.select(*bounds, F.struct(*measures).alias("_expected"))
+    right = stored.select(*bounds, F.struct(*measures).alias("_stored"))
+
+    def differing(measure: str):
+        a, b = F.col("_expected")[measure], F.col("_stored")[measure]
+        larger = F.greatest(F.abs(a), F.abs(b))  # NaN is the greatest double
+        close = (larger < float("inf")) & (F.abs(a - b) <= tolerance * larger)
+        both = a.isNotNull() & b.isNotNull()
+        return F.when(~(a.eqNullSafe(b) | (both & F.coalesce(close, F.lit(False)))), F.lit(measure))
+
+    differs = F.array_compact(F.array(*map(differing, measures)))
+    status = (
+        F.when(F.col("_stored").isNull(), F.lit("missing"))
+        .when(F.col("_expected").isNull(), F.lit("unexpected"))
+        .when(F.size(differs) == 0, F.lit("equal"))
+        .otherwise(F.lit("different"))
+    )
+    nothing = F.array().cast("array<string>")
+    return left.join(right, list(bounds), "full").select(
+        *bounds, status.alias("status"),
+        F.when(status == "different", differs).otherwise(nothing).alias("differs"))
+
+
 # Reference SQL (DuckDB dialect) over the stored table ``stream_aggregates``.
 _DISTINCT_ROWS_SQL = """
 SELECT window_start, window_end, avg_temperature, avg_windspeed, max_temperature, max_windspeed,

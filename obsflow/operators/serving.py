@@ -67,11 +67,6 @@ def current_history(aggs: DataFrame, n: int = HISTORY_ROWS) -> DataFrame:
     )
 
 
-def as_json(rows: DataFrame) -> DataFrame:
-    """Rows as JSON objects, the API's response body shape."""
-    return rows.select(F.to_json(F.struct("*")).alias("json"))
-
-
 # Reference SQL (DuckDB dialect) of the serving queries, over the stored table
 # registered as ``stream_aggregates``.  Ties are broken by the remaining
 # columns so that results compare row for row.

@@ -9,6 +9,7 @@ broadcast threshold (with adaptive skew splitting for hot coordinates).
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +18,11 @@ from obsflow.functions import timefmt
 from obsflow.operators import readings as R
 
 
+def has_coordinate():
+    """True where both parts of a coordinate are numbers; NaN equals no coordinate."""
+    return F.col("lat").isNotNull() & F.col("lon").isNotNull() & ~F.isnan("lat") & ~F.isnan("lon")
+
+
 def validation_reason():
     lat, lon = F.col("lat"), F.col("lon")
     missing = lat.isNull() | lon.isNull() | F.isnan(lat) | F.isnan(lon)
@@ -50,9 +56,7 @@ def coordinate_index(stations: DataFrame, with_zone: bool = False) -> DataFrame:
     if with_zone:
         aggs.append(F.min_by(zone_column(stations.sparkSession), F.col("station_id")).alias("zone"))
     return (
-        stations.filter(
-            F.col("lat").isNotNull() & F.col("lon").isNotNull() & ~F.isnan("lat") & ~F.isnan("lon")
-        )
+        stations.filter(has_coordinate())
         .groupBy("lat", "lon")
         .agg(*aggs)
     )
@@ -82,16 +86,16 @@ def zone_lookup(spark: SparkSession):
     return F.create_map(*[F.lit(x) for n in names for x in (n.lower(), n)])
 
 
-def zone_column(spark: SparkSession, default_zone: str = schemas.DEFAULT_ZONE):
+def known_zone(spark: SparkSession):
     """A station's zone: trimmed, matched ignoring case, canonical spelling;
-    the default zone when missing or unknown."""
+    NULL when missing or unknown."""
     key = F.lower(F.trim(F.col("timezone"), F.lit(" \t\n\r\f\v")))
-    return F.coalesce(F.try_element_at(zone_lookup(spark), key), F.lit(default_zone))
+    return F.try_element_at(zone_lookup(spark), key)
 
 
-def canonical_zone(stations: DataFrame, default_zone: str = schemas.DEFAULT_ZONE) -> DataFrame:
-    """station_id with its canonical zone."""
-    return stations.select("station_id", zone_column(stations.sparkSession, default_zone).alias("zone"))
+def zone_column(spark: SparkSession, default_zone: str = schemas.DEFAULT_ZONE):
+    """A station's zone, or the default zone when missing or unknown."""
+    return F.coalesce(known_zone(spark), F.lit(default_zone))
 
 
 def station_local_time(raw: DataFrame, stations: DataFrame) -> DataFrame:
@@ -115,12 +119,57 @@ def station_local_time(raw: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
+def with_station_names(summary: DataFrame, stations: DataFrame) -> DataFrame:
+    """Add id, code, name and zone of the station registered at each row's coordinate.
+
+    Where several are, the smallest id counts.  Rows without a station keep
+    NULLs.  The join comes after the summary, so it sees windows, not readings.
+    """
+    details = ("code", "name", "timezone")
+    index = (
+        stations.filter(has_coordinate())
+        .groupBy("lat", "lon")
+        .agg(F.min("station_id").alias("station_id"), F.min_by(F.struct(*details), "station_id").alias("_s"))
+    )
+    rest = [c for c in summary.columns if c not in ("lat", "lon")]
+    return summary.join(index, ["lat", "lon"], "left").select(
+        "lat", "lon", "station_id", *[F.col("_s")[c].alias(c) for c in details], *rest)
+
+
+def tidy_names(names: pd.Series) -> pd.Series:
+    """Names in Unicode form NFC with single spaces; Spark has no function for that form."""
+    return names.str.normalize("NFC").str.split().str.join(" ")
+
+
+def consolidate_stations(stations: DataFrame) -> DataFrame:
+    """One entry per site from its registrations.
+
+    Rows with equal coordinates are one site; a row that lacks one is a site
+    of its own.  Each detail comes from the smallest station id that has it.
+    """
+    tidy = F.pandas_udf(tidy_names, "string")
+    clean = stations.withColumns({
+        "name": F.nullif(tidy("name"), F.lit("")), "timezone": known_zone(stations.sparkSession)})
+    own = F.when(~has_coordinate(), F.col("station_id"))
+
+    def first(c: str):
+        return F.min_by(c, F.when(F.col(c).isNotNull(), F.col("station_id"))).alias(c)
+
+    sites = clean.groupBy("lat", "lon", own.alias("_own")).agg(
+        F.min("station_id").alias("station_id"), F.min_by("code", "station_id").alias("code"),
+        F.array_sort(F.collect_list("station_id")).alias("merged_ids"),
+        *map(first, ("name", "timezone", "elevation_m", "poll_seconds")),
+        F.bool_or("active").alias("active"), F.min("created_at").alias("created_at"))
+    return sites.select("station_id", "code", "merged_ids", "name", "lat", "lon", "timezone",
+                        "elevation_m", "poll_seconds", "active", "created_at")
+
+
 def stale_stations(stations: DataFrame, raw: DataFrame, max_age_hours: int = 24) -> DataFrame:
     """Active, pollable stations with their last accepted reading and a flag
     for those silent for over ``max_age_hours`` before the newest reading."""
     acc = R.readings_from_raw(raw)
     last = acc.groupBy("lat", "lon").agg(F.max("event_time").alias("last_event_time"))
-    newest = acc.select(F.max("event_time")).scalar()
+    newest = last.select(F.max("last_event_time")).scalar()
     polled = stations.filter(F.col("active") & validation_reason().isNull()).select(
         "station_id", "code", "lat", "lon"
     )

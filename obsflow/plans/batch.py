@@ -34,6 +34,13 @@ def _aggs(spark: SparkSession, folder: str) -> DataFrame:
     return tables.stream_aggregates(spark, folder)
 
 
+def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Write rows that a job reads more than once, so that they are computed once."""
+    path = f"{session.work_dir(spark, name)}/rows"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # --- the main summary --------------------------------------------------------
 
 def summarise_raw_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,15 +71,6 @@ def local_event_time(spark: SparkSession, folder: str) -> DataFrame:
     return Q.timed(_raw(spark, folder))
 
 
-def processed_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted, timed and labelled readings (the processed topic's rows)."""
-    labelled = R.label_readings(_accepted(spark, folder))
-    return labelled.select(
-        "topic", "partition", "offset", *schemas.READING_FIELDS, "event_time",
-        "wind_level", "day_night", "weather_category",
-    )
-
-
 # --- quality -----------------------------------------------------------------
 
 def dead_letter_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,6 +111,11 @@ def replayed_batches(spark: SparkSession, folder: str) -> DataFrame:
     return V.replayed_batches(_aggs(spark, folder))
 
 
+def reconcile_stored_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored windows checked against the summary of the raw topic."""
+    return V.reconcile(summarise_raw_messages(spark, folder), current_windows(spark, folder))
+
+
 # --- locations ---------------------------------------------------------------
 
 def station_window_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,6 +149,22 @@ def station_reporting_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return L.station_reporting_sessions(L.distinct_readings(_accepted(spark, folder)))
 
 
+def named_station_window_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-location summary with the station's code, name and zone."""
+    return ST.with_station_names(station_window_summary(spark, folder), tables.stations(spark, folder))
+
+
+def observation_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Observations that jumped from the one before, to find sensor faults."""
+    return L.observation_jumps(L.distinct_readings(_accepted(spark, folder)))
+
+
+def neighbour_temperature_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly temperatures beside those measured within 100 km, to expose faulty sensors."""
+    hourly = L.hourly_temperatures(L.distinct_readings(_accepted(spark, folder)))
+    return L.neighbour_temperatures(_stored(spark, "hourly", hourly))
+
+
 def arrival_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return L.arrival_lag_quantiles(_accepted(spark, folder))
 
@@ -176,10 +195,6 @@ def payload_key_profile(spark: SparkSession, folder: str) -> DataFrame:
     return TP.payload_key_profile(_raw(spark, folder))
 
 
-def raw_stream_tap_batch(spark: SparkSession, folder: str) -> DataFrame:
-    return TP.raw_tap(_raw(spark, folder))
-
-
 # --- stations and fetches ----------------------------------------------------
 
 def validate_stations(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,6 +219,18 @@ def fetch_failure_rates(spark: SparkSession, folder: str) -> DataFrame:
     return FX.fetch_failure_rates(tables.fetch_responses(spark, folder))
 
 
+def station_poll_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Polls made against polls expected, per station and day."""
+    session.prepare(spark)
+    return FX.station_poll_coverage(tables.fetch_responses(spark, folder), tables.stations(spark, folder))
+
+
+def consolidate_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """A clean registry with one entry per site."""
+    session.prepare(spark)
+    return ST.consolidate_stations(tables.stations(spark, folder))
+
+
 def fetch_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     session.prepare(spark)
     return FX.fetch_latency_quantiles(tables.fetch_responses(spark, folder))
@@ -275,3 +302,9 @@ def temperature_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Next hour of 5-minute mean temperatures per location, from its
     per-location window summaries."""
     return M.temperature_forecast(L.distinct_station_window_summary(_accepted(spark, folder)))
+
+
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the last week's temperatures could have been forecast, per location."""
+    summary = L.distinct_station_window_summary(_accepted(spark, folder))
+    return M.forecast_backtest(_stored(spark, "windows", summary))

@@ -17,7 +17,7 @@ from obsflow.operators import serving as S
 from obsflow.sinks import aggregate_table
 from obsflow.sources import raw_stream
 from obsflow.streaming import CATCH_UP
-from obsflow.streaming import control, summary, topic_jobs
+from obsflow.streaming import control, delivery, summary, topic_jobs
 
 # Most records in one backfill micro-batch; files are capped at a quarter of it
 # and replayed four per trigger.
@@ -133,6 +133,22 @@ def publish_processed_readings(spark: SparkSession, folder: str) -> DataFrame:
     return parsed.select("r.*")
 
 
+def deliver_live_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The live job with every output, caught up on the topic; returns where
+    each raw record was published and why it was rejected, if it was."""
+    session.prepare(spark)
+    work = session.work_dir(spark, "delivery")
+    control.run_all_to_completion(delivery.start_delivery_job(_topic(spark, folder), work, CATCH_UP))
+
+    def published(name: str) -> DataFrame:
+        record = F.from_json(F.col("value").cast("string"), "topic STRING, `partition` INT, `offset` BIGINT, reason STRING")
+        records = spark.read.schema("key BINARY, value BINARY").parquet(f"{work}/{name}")
+        return records.select(record.alias("r")).select(
+            "r.topic", "r.partition", "r.offset", F.lit(name).alias("destination"), "r.reason")
+
+    return published("processed").union(published("dead_letter"))
+
+
 def archive_raw_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The raw topic landed in day partitions, read back."""
     session.prepare(spark)

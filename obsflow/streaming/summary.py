@@ -13,7 +13,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +42,7 @@ def start_table_sink(
     preview_rows: int | None = None,
     name: str | None = None,
     extra_columns: Sequence[str] = (),
+    database: Callable[[DataFrame], None] | None = None,
 ) -> StreamingQuery:
     """Write each micro-batch's revised windows to the aggregate table.
 
@@ -49,14 +50,16 @@ def start_table_sink(
     the same id (safe re-runs); otherwise batches are appended.  With
     ``preview_rows`` the batch id and its first rows are printed untruncated.
     ``extra_columns`` keeps grouping keys (such as lat and lon) in front.
+    ``database`` is called with the same windows, without batch id.
     """
     spark = summary.sparkSession
     if not extra_columns:
         aggregate_table.create_if_absent(spark, table_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if preview_rows:
+        if preview_rows or database:
             batch.persist()
+        if preview_rows:
             print(f"micro-batch {batch_id}")
             batch.show(preview_rows, truncate=False)
         if extra_columns:
@@ -69,7 +72,9 @@ def start_table_sink(
             aggregate_table.replace_batch(batch, table_path, batch_id)
         else:
             aggregate_table.append_batch(batch, table_path, batch_id)
-        if preview_rows:
+        if database:
+            database(batch)
+        if preview_rows or database:
             batch.unpersist()
 
     writer = (
@@ -90,7 +95,7 @@ def start_snapshot_sink(
     show_rows: int = 20,
     snapshot_path: str | None = None,
 ) -> StreamingQuery:
-    """Complete mode: print the whole summary after each micro-batch.
+    """Complete mode: print the newest ``show_rows`` windows after each micro-batch.
 
     With ``snapshot_path`` the latest snapshot is also stored there,
     overwriting the previous one.
@@ -99,7 +104,7 @@ def start_snapshot_sink(
     def show(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         print(f"summary after micro-batch {batch_id}")
-        batch.orderBy("window_start").show(show_rows, truncate=False)
+        batch.orderBy(F.desc("window_start")).show(show_rows, truncate=False)
         if snapshot_path:
             batch.write.mode("overwrite").parquet(snapshot_path)
         batch.unpersist()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from obsflow import schemas
+from obsflow.operators import quality as Q
 from obsflow.operators import readings as R
 from obsflow.operators import topic as TP
 from obsflow.sinks import topic_folder
@@ -66,3 +67,22 @@ def start_processed_publisher(raw_stream: DataFrame, path: str, checkpoint: str,
                               trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
     """Publish processed readings as JSON records (NULLs written out)."""
     return _to_folder(topic_folder.as_records(processed_readings(raw_stream)), path, checkpoint, trigger)
+
+
+def start_dead_letter_publisher(raw_stream: DataFrame, path: str, checkpoint: str,
+                                trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
+    """Publish rejected records as JSON records with their payload and reason."""
+    return _to_folder(topic_folder.as_records(Q.dead_letters(raw_stream)), path, checkpoint, trigger)
+
+
+def start_kafka_publisher(records: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str,
+                          trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
+    """Publish a stream of ``key, value`` records to a Kafka topic (needs the connector)."""
+    return (
+        records.writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("topic", topic)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**trigger)
+        .start()
+    )
