@@ -62,7 +62,7 @@ def survey(docs: DataFrame, width: int) -> DataFrame:
                 sizes.append(len(shingles))
                 keys.append(class_of(shingles.tobytes() or f"none {i}".encode()))
             yield pa.RecordBatch.from_pydict({
-                "id": ids, "n": pa.array(sizes, pa.int64()), "class": pa.array(keys, pa.int64()),
+                "id": pa.array(ids, pa.int64()), "n": pa.array(sizes, pa.int64()), "class": pa.array(keys, pa.int64()),
                 "part": pa.nulls(len(ids), pa.int32()), "counts": pa.nulls(len(ids), pa.binary())})
         if counts.any():
             parts = [zlib.compress(c.tobytes(), 1) for c in np.split(counts, COUNTER_PARTS)]
@@ -166,13 +166,17 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5, key: str
     Documents link when their shingle sets share at least ``percent`` per cent
     of their union; ``component_id`` is the smallest key reachable by links.
     Null and empty texts, and texts without words, have no shingles and no
-    links.  Shingles are compared by 64-bit hashes.
+    links.  Shingles are compared by 64-bit hashes.  Rows may repeat a key, with
+    the same text or another: each row is placed by its own text.  A row without
+    a key joins the documents with equal sets, and no others.
     """
     bound_batches(docs.sparkSession)
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     surveyed = stored(survey(texts, width), "shingles")
     levels = docs.sparkSession.sparkContext.broadcast(frequency_levels(surveyed))
-    classes = stored(surveyed.filter("n > 0").groupBy("class").agg(F.min("id").alias("id"), F.first("n").alias("n")),
+    # A class is read from the row of its smallest key, or rows if the key repeats.
+    classes = stored(surveyed.filter("n > 0 and id is not null").groupBy("class", "id").agg(F.count("*").alias("rows"))
+                     .groupBy("class").agg(F.min(F.struct("id", "rows")).alias("first")).select("class", "first.*"),
                      "classes")
 
     def post(batches):
@@ -195,15 +199,20 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5, key: str
 
     def build(batches):
         for part, rows in _texts(batches):
-            made = [ordered(s, levels.value, percent) for s in shingle_sets(rows, width)]
+            # Another text under the same key belongs to another class.
+            made = [(c, n, *ordered(s, levels.value, percent)) for c, n, s in
+                    zip(part.column("class").to_pylist(), part.column("rows").to_pylist(), shingle_sets(rows, width))
+                    if class_of(s.tobytes()) == c]
             yield pa.RecordBatch.from_arrays(
-                [part.column("class"), pa.array([s.tobytes() for s, _, _ in made], pa.binary()),
-                 pa.array([r for _, r, _ in made], pa.int32()), pa.array([m for _, _, m in made], pa.int32())],
-                names=["class", "shingles", "reach", "matches"])
+                [pa.array([c for c, *_ in made], pa.int64()), pa.array([n for _, n, *_ in made], pa.int64()),
+                 pa.array([s.tobytes() for _, _, s, _, _ in made], pa.binary()),
+                 pa.array([r for *_, r, _ in made], pa.int32()), pa.array([m for *_, m in made], pa.int32())],
+                names=["class", "rows", "shingles", "reach", "matches"])
 
-    wanted = classes.join(members.select("class").distinct(), "class").select("class", "id")
-    sets = stored(texts.join(wanted, "id").select("class", "text")
-                  .mapInArrow(build, "class long, shingles binary, reach int, matches int"), "sets")
+    wanted = classes.join(members.select("class").distinct(), "class").select("class", "id", "rows")
+    sets = stored(texts.join(wanted, "id").select("class", "rows", "text")
+                  .mapInArrow(build, "class long, rows long, shingles binary, reach int, matches int"), "sets")
+    sets = sets.filter("rows = 1").union(sets.filter("rows > 1").dropDuplicates(["class"])).drop("rows")
 
     def compare(dealt: DataFrame) -> DataFrame:
         """Links found among rows of (cell, one, two, class, component)."""
@@ -241,5 +250,5 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5, key: str
         "component", F.coalesce("component", "class"))
     least = roots.groupBy("component").agg(F.min("id").alias("root"))
     roots = roots.join(least, "component").select("class", "root")
-    return (surveyed.filter("id is not null").join(roots, "class", "left")
+    return (surveyed.filter("part is null").join(roots, "class", "left")
             .select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("root", "id").alias("component_id")))

@@ -93,6 +93,19 @@ def brute_groups(texts):
     return {i: (len(sets[i]), group[i]) for i in texts}
 
 
+def test_near_duplicates_with_repeated_and_missing_keys(spark):
+    one = " ".join(f"a{i}" for i in range(60))
+    other = " ".join(f"b{i}" for i in range(60))
+    rows = [(5, one), (5, one), (5, other), (7, one + " more"), (9, other + " more"), (None, one), (None, None)]
+    found = shingle_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_shingles, r.component_id) for r in found if r.n_shingles) == [
+        (0, 56, 5), (5, 56, 5), (5, 56, 5), (5, 56, 5), (7, 57, 5), (9, 57, 5)]
+    assert len(found) == len(rows)
+    far = [(5, one), (5, other), (7, one + " more"), (3, other + " more")]
+    found = shingle_join.near_duplicates(spark.createDataFrame(far, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(3, 3), (5, 3), (5, 5), (7, 5)]
+
+
 @pytest.mark.parametrize("part", [128, 8])
 def test_near_duplicate_groups(spark, monkeypatch, part):
     monkeypatch.setattr(shingle_join, "PART", part)  # small parts make the groups span tasks
