@@ -116,14 +116,15 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     """Fit on labelled documents that are not held out.
 
     At most ``rows_per_label`` documents of each label are used, those with
-    the smallest hash of their key.
+    the smallest hash of their key.  A repeated key counts once.
     """
     known = labels.filter(~held_out(key)).select(F.col(key).alias("k"), F.col(label).alias("label"))
     some = None
     for value in (0, 1):
         part = known.filter(F.col("label") == value).orderBy(F.xxhash64("k"), "k").limit(rows_per_label)
         some = part if some is None else some.union(part)
-    texts = docs.join(F.broadcast(some), F.col(key) == F.col("k")).select("k", "label", F.col(text).alias("text"))
+    texts = (docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).join(F.broadcast(some), F.col("doc") == F.col("k"))
+             .groupBy("k", "label").agg(F.min("text").alias("text")))
     sets = map_texts(texts, "text", "features array<int>",
                      lambda: lambda texts: [[trigrams(t).astype(np.int32) for t in texts]], keep_text=False)
     found = sets.toArrow().sort_by([("k", "ascending")])
