@@ -20,8 +20,14 @@ from pyspark.sql import functions as F
 from obsflow.llm.components import stored
 from obsflow.llm.text import map_texts
 
-#: Elements without readable text.
-SILENT = "script|style|noscript|template|svg|math|iframe|object|canvas|head|select|textarea|button"
+#: Elements without readable text.  Scripts and styles are single tokens.
+SILENT = set("noscript template svg math iframe object canvas head select textarea button".split())
+#: Those whose content is not markup.
+RAW = {"textarea", "iframe"}
+#: Those that cannot hold blocks: a block that starts inside ends them.
+PHRASING = {"svg", "math", "select", "button"}
+#: What a head can hold; any other element ends it, since its end tag may be left out.
+HEAD = set("base basefont bgsound link meta noscript script style template title".split())
 #: Elements that frame the article, and those that hold it.
 FRAME = set("nav header footer aside form menu dialog".split())
 ARTICLE = {"article", "main"}
@@ -30,6 +36,10 @@ FRAME_NAMES = set(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
     "cookie cookies disqus footer header menu modal nav navbar navigation newsletter notice notices popup promo "
     "related respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: Blocks that cannot stand in a line of text.
+BREAKS = set(
+    "address article aside blockquote body dd div dl dt fieldset figure footer form h1 h2 h3 h4 h5 h6 header li main "
+    "nav ol p pre section table ul".split())
 INLINE = set(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span "
     "strike strong sub sup time tt u var wbr".split())
@@ -39,13 +49,35 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
         "th": {"td", "th"}, "option": {"option"}}
 
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({SILENT})\b(?:[^\"'>]+|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style)\b(?:[^\"'>]+|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^\"'>]+|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>", re.IGNORECASE | re.DOTALL)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 
 BLOCKS = "array<struct<node:long,parent:long,known:int,content:long,text:string>>"
 
 
+def _ends_silence(silent: list[str], tag: str, token: re.Match, stack: list[tuple]) -> bool:
+    """Follow a tag inside an element without readable text; true if the tag is outside it."""
+    first = silent[0]
+    if token[2]:
+        if first in RAW and tag != first:
+            return False
+        if tag in silent:
+            del silent[len(silent) - 1 - silent[::-1].index(tag) :]
+            return False
+        outside = any(tag == entry[0] for entry in stack)  # the element around it ends
+    elif first in RAW:
+        return False
+    else:
+        outside = (tag == "body" or first == "head" and len(silent) == 1 and tag not in HEAD
+                   or first in PHRASING and tag in BREAKS and "foreignobject" not in silent)
+        if not outside and tag not in VOID and not token[4].endswith("/"):
+            silent.append(tag)
+    if outside:
+        silent.clear()
+    return outside
+
+
 def blocks(page: str) -> list[dict]:
     """Text blocks of a page in order, each with its place in the style tree.
 
@@ -72,13 +104,25 @@ def blocks(page: str) -> list[dict]:
             if stack[i][0] in stop:
                 return
 
+    lower = page.lower()
+    last_end = {tag: lower.rfind(f"</{tag}") for tag in SILENT}
+    silent: list[str] = []  # the open element without readable text, and those open in it
     done = 0
     for token in TOKEN.finditer(page):
-        text.append(page[done : token.start()])
+        if not silent:
+            text.append(page[done : token.start()])
         done = token.end()
         tag = (token[3] or "").lower()
         if not tag:
             continue
+        if silent and not _ends_silence(silent, tag, token, stack):
+            continue
+        if tag in SILENT:
+            # Others without an end tag further on count as empty.
+            closed = token[2] or tag in ("svg", "math") and token[4].endswith("/")
+            if not closed and (tag in ("head", "select", "button") or last_end[tag] >= done):
+                silent.append(tag)
+            continue
         if tag in ("br", "img", "wbr"):
             text.append(" ")
             continue
@@ -103,7 +147,8 @@ def blocks(page: str) -> list[dict]:
                 known = 1
         node = parent if tag in INLINE else xxhash.xxh3_64_intdigest(f"{parent} {tag} {names}") >> 1
         stack.append((tag, node, parent, known))
-    text.append(page[done:])
+    if not silent:
+        text.append(page[done:])
     flush()
     return found
 

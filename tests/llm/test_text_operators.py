@@ -142,3 +142,15 @@ def test_page_text(spark):
         spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert found[1] == "Head\n\nOne & two three\n\nFour five" and found[2] == ""
     assert all(found[10 + i] == f"Text {i} here" for i in range(30))
+
+
+@pytest.mark.parametrize("page,texts", [
+    ("<head><title>T</title><body><article><p>One</article>", ["One"]),
+    ("<head><meta charset=utf-8><main><p>One</main>", ["One"]),
+    ("<article><p>A <svg viewBox='0'/> b <math/> c<p>D</article>", ["A b c", "D"]),
+    ("<article><p>A <svg><title>t</title></svg>b<button>x<p>C<select><option>y<p>D</article>", ["A b", "C", "D"]),
+    ("<article><p>A</p><textarea><p>x</textarea><iframe src=y><p>B</article><script>'<p>x'", ["A", "B"]),
+])
+def test_elements_without_text_end_where_html_ends_them(page, texts):
+    # Pages made up for this test, with end tags left out.
+    assert [b["text"] for b in style_tree.blocks(page)] == texts
