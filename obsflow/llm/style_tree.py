@@ -3,15 +3,17 @@
 The pages of one host share a template.  Their element trees are merged by
 position and style, and each node of the merged tree gets an importance: high
 if its content and the make-up of its parent differ from page to page, low if
-they repeat.  Branches of low importance are removed from every page.  Elements
-whose role is plain from their markup (navigation, footers, adverts, articles)
-need no such evidence.
+they repeat.  So does each text at a node.  What has low importance is removed
+from every page.  Markup only shifts the balance: an article has to repeat more
+before it is removed, and navigation, footers or adverts are removed even if
+they change, unless the element so named holds the article itself.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import xxhash
 from pyspark.sql import DataFrame
@@ -29,7 +31,7 @@ PHRASING = {"svg", "math", "select", "button"}
 #: What a head can hold; any other element ends it, since its end tag may be left out.
 HEAD = set("base basefont bgsound link meta noscript script style template title".split())
 #: Elements that frame the article, and those that hold it.
-FRAME = set("nav header footer aside form menu dialog".split())
+FRAME = set("nav header footer aside menu dialog".split())
 ARTICLE = {"article", "main"}
 #: Names in class, id or role attributes that mark a frame element.
 FRAME_NAMES = set(
@@ -54,6 +56,13 @@ TOKEN = re.compile(
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 
 BLOCKS = "array<struct<node:long,parent:long,known:int,content:long,text:string>>"
+SIGHTS = "array<struct<node:long,parent:long,value:long,n:int>>"
+
+#: Pages without a text that a site is taken to have besides those seen, so
+#: that a text on both of two pages is no template yet.
+UNSEEN = 8
+#: Importance that a place in an article adds.
+ARTICLE_BONUS = 0.3
 
 
 def _ends_silence(silent: list[str], tag: str, token: re.Match, stack: list[tuple]) -> bool:
@@ -82,19 +91,24 @@ def blocks(page: str) -> list[dict]:
     """Text blocks of a page in order, each with its place in the style tree.
 
     ``known`` is 1 in an article, -1 in a frame element and 0 where markup
-    does not tell.
+    does not tell.  A class name, or a form, makes no frame of an element that
+    holds most of the articles' text, or of all text if the page has no article.
     """
     found: list[dict] = []
-    stack: list[tuple[str, int, int, int]] = [("", 0, 0, 0)]  # tag, node, parent, known
+    places: list[tuple[bool, bool, tuple[int, ...]]] = []
+    # tag, node, parent, in a frame element, in an article, elements around it with a frame's name
+    stack: list[tuple[str, int, int, bool, bool, tuple[int, ...]]] = [("", 0, 0, False, False, ())]
+    n_named, has_article = 0, False
     text: list[str] = []
 
     def flush() -> None:
         value = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if value:
-            _, node, parent, known = next(x for x in reversed(stack) if x[0] not in INLINE)
-            found.append({"node": node, "parent": parent, "known": known,
-                          "content": xxhash.xxh3_64_intdigest(value) >> 1, "text": value})
+            _, node, parent, *place = next(x for x in reversed(stack) if x[0] not in INLINE)
+            places.append(tuple(place))
+            found.append({"node": node, "parent": parent, "known": 0,
+                          "content": xxhash.xxh3_64_intdigest(f"{node} {value}") >> 1, "text": value})
 
     def close(tags: set[str], stop: set[str]) -> None:
         for i in range(len(stack) - 1, 0, -1):
@@ -138,46 +152,81 @@ def blocks(page: str) -> list[dict]:
         if tag in VOID or token[4].endswith("/") and tag in INLINE:
             continue
         names = " ".join("".join(filter(None, m)) for m in NAMES.findall(token[4])).lower() if token[4] else ""
-        _, parent, _, known = stack[-1]
-        if known >= 0:
-            if (tag in FRAME and not (tag == "header" and known > 0)) or (
-                    tag not in ("html", "body") and FRAME_NAMES & set(re.split(r"[\s_-]+", names))):
-                known = -1
-            elif tag in ARTICLE:
-                known = 1
+        _, parent, _, frame, article, named = stack[-1]
+        if tag in FRAME and not (tag == "header" and article):
+            frame = True
+        elif tag == "form" or tag not in ("html", "body") and FRAME_NAMES & set(re.split(r"[\s_-]+", names)):
+            named = (*named, n_named)
+            n_named += 1
+        if tag in ARTICLE and not frame:
+            article = has_article = True
         node = parent if tag in INLINE else xxhash.xxh3_64_intdigest(f"{parent} {tag} {names}") >> 1
-        stack.append((tag, node, parent, known))
+        stack.append((tag, node, parent, frame, article, named))
     if not silent:
         text.append(page[done:])
     flush()
+    held, total = [0] * n_named, 0
+    for block, (frame, article, named) in zip(found, places):
+        if not frame and (article or not has_article):
+            total += len(block["text"])
+            for i in named:
+                held[i] += len(block["text"])
+    for block, (frame, article, named) in zip(found, places):
+        block["known"] = -1 if frame or any(2 * held[i] <= total for i in named) else int(article)
     return found
 
 
-def importances(parsed: DataFrame, depth: float = 0.9) -> DataFrame:
-    """(host, node, importance) of the nodes whose markup does not tell their role.
+def sights(page: str) -> tuple[int, list[dict]]:
+    """A digest of a page's texts, and what it adds to its site's style tree.
+
+    Each text at a node is one value of that node.  A value without a parent
+    is the sequence of blocks below the node.
+    """
+    found = blocks(page)
+    styles: dict[int, list[int]] = {}
+    for b in found:
+        styles.setdefault(b["parent"], []).append(b["node"])
+    seen = Counter((b["node"], b["parent"], b["content"]) for b in found)
+    seen.update((parent, None, xxhash.xxh3_64_intdigest(str(nodes)) >> 1) for parent, nodes in styles.items())
+    return (xxhash.xxh3_64_intdigest(str([b["content"] for b in found])) >> 1,
+            [{"node": node, "parent": parent, "value": value, "n": n} for (node, parent, value), n in seen.items()])
+
+
+def importances(rows: DataFrame, depth: float = 0.9) -> DataFrame:
+    """(host, item, importance) of the nodes of each site, and of texts that repeat at a node.
 
-    The content part is one minus the mean entropy of the blocks at that node
-    over the site's pages; the presentation part is the entropy of the
-    sequences of blocks below its parent.  Both lie between 0 and 1, and a
-    node met on one page only has importance 1.
+    ``rows`` has the host and html of every page.  The content part of a node
+    is one minus the mean entropy of the texts at that node over the site's
+    pages; the presentation part is the entropy of the sequences of blocks
+    below its parent.  A text's importance is its own share of the content
+    part.  All lie between 0 and 1.  Copies of a page count once.
     """
-    rows = (parsed.select("host", "page", F.posexplode("blocks").alias("at", "b"))
-            .filter("b.known = 0").select("host", "page", "at", "b.node", "b.parent", "b.content"))
-    by_content = rows.groupBy("host", "node", "parent", "content").agg(
-        F.approx_count_distinct("page").alias("pages"), F.count("*").alias("n"))
-    nodes = by_content.groupBy("host", "node", "parent").agg(
-        F.sum("n").alias("total"), F.sum(F.col("n") * F.log(F.col("pages").cast("double"))).alias("spread"))
-    styles = (rows.groupBy("host", "parent", "page").agg(F.bit_xor(F.xxhash64("node")).alias("style"), F.count("*").alias("n"))
-              .groupBy("host", "parent", "style", "n").agg(F.count("*").alias("pages"))
-              .groupBy("host", "parent").agg(
-                  F.sum("pages").alias("m"),
-                  F.sum(F.col("pages") * F.log(F.col("pages").cast("double"))).alias("same")))
-    scale = F.log(F.col("m").cast("double"))
+
+    def prepare():
+        def compute(texts: list[str]) -> list:
+            found = [sights(text) for text in texts]
+            return [[digest for digest, _ in found], [seen for _, seen in found]]
+
+        return compute
+
+    pages = map_texts(rows.select("host", "html"), "html", f"digest long, sights {SIGHTS}", prepare, keep_text=False)
+    values = stored(pages.dropDuplicates(["host", "digest"]).select("host", F.inline("sights"))
+                    .groupBy("host", "node", "parent", "value")
+                    .agg(F.count("*").alias("pages"), F.sum("n").alias("n")), "values")
+    known_by = F.log(F.col("pages").cast("double"))
+    scale = F.log(F.col("m") + F.lit(float(UNSEEN)))
+    styles = (values.filter("parent is null").groupBy("host", F.col("node").alias("parent"))
+              .agg(F.sum("pages").alias("m"), F.sum(F.col("pages") * known_by).alias("same")))
+    texts = values.filter("parent is not null")
+    nodes = texts.groupBy("host", "node", "parent").agg(
+        F.sum("n").alias("total"), F.sum(F.col("n") * known_by).alias("spread"))
     content = 1 - F.col("spread") / F.col("total") / scale
     presentation = 1 - F.col("same") / F.col("m") / scale
     return (nodes.join(styles, ["host", "parent"])
-            .select("host", "node", F.when(F.col("m") < 2, 1.0).otherwise(
-                depth * F.greatest(content, F.lit(0.0)) + (1 - depth) * presentation).alias("importance")))
+            .select("host", F.col("node").alias("item"),
+                    (depth * content + (1 - depth) * presentation).alias("importance"))
+            .union(texts.filter("pages > 1").join(styles, ["host", "parent"])
+                   .select("host", "value", 1 - known_by / scale)))
 
 
 def extract(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html",
@@ -186,23 +235,26 @@ def extract(pages: DataFrame, key: str = "page_id", url: str = "url", page: str
 
     Blocks are joined by an empty line; character references are decoded and
     white space inside a block becomes one space.  A null or empty page gives
-    an empty text.  Pages without a host form one site.  Branches with an
+    an empty text.  Pages without a host form one site.  Nodes and texts with an
     importance below ``least`` are left out.
     """
     host = F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(F.col(key).alias("page"), F.col(url).alias("url"), host.alias("host"), F.col(page).alias("html"))
-    parsed = stored(map_texts(rows, "html", f"blocks {BLOCKS}", lambda: lambda texts: [[blocks(t) for t in texts]],
-                              keep_text=False), "blocks")
-    # Only pages with branches whose markup does not tell their role need the
-    # site's evidence; it reaches them by page, so a large site is no hot key.
-    unsure = F.exists("blocks", lambda b: b["known"] == 0)
-    nodes = F.transform(F.filter("blocks", lambda b: b["known"] == 0), lambda b: b["node"])
-    low = (parsed.filter(unsure).select("page", "host", F.explode(F.array_distinct(nodes)).alias("node"))
-           .join(importances(parsed).filter(F.col("importance") < least), ["host", "node"])
-           .groupBy("page", "host").agg(F.collect_set("node").alias("low")))
-    judged = (parsed.filter(~unsure).withColumn("low", F.lit(None).cast("array<bigint>"))
-              .unionByName(parsed.filter(unsure).join(low, ["page", "host"], "left")))
-    kept = F.filter("blocks", lambda b: (b["known"] > 0) | (
-        (b["known"] == 0) & ~F.array_contains(F.coalesce("low", F.array().cast("array<bigint>")), b["node"])))
-    return (judged.select(F.col("page").alias(key), F.col("url").alias(url),
-                          F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n").alias("text")))
+    # Only what repeats has low importance, so a site's list stays short.  It is
+    # stored, so that its size is known before the pages would be shuffled.
+    item, importance = F.col("item"), F.col("importance")
+    low = stored(importances(rows).filter(importance < least).groupBy("host").agg(
+        F.collect_list(item).alias("low"),
+        F.collect_list(F.when(importance < least - ARTICLE_BONUS, item)).alias("lowest")), "low")
+    parsed = map_texts(rows, "html", f"blocks {BLOCKS}", lambda: lambda texts: [[blocks(t) for t in texts]],
+                       keep_text=False)
+
+    def repeats(items: str, b):
+        items = F.coalesce(items, F.array().cast("array<bigint>"))
+        return F.array_contains(items, b["node"]) | F.array_contains(items, b["content"])
+
+    kept = F.filter("blocks", lambda b: ((b["known"] > 0) & ~repeats("lowest", b)) | (
+        (b["known"] == 0) & ~repeats("low", b)))
+    return (parsed.join(low, "host", "left")
+            .select(F.col("page").alias(key), F.col("url").alias(url),
+                    F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n").alias("text")))

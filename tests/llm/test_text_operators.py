@@ -154,3 +154,19 @@ def test_page_text(spark):
 def test_elements_without_text_end_where_html_ends_them(page, texts):
     # Pages made up for this test, with end tags left out.
     assert [b["text"] for b in style_tree.blocks(page)] == texts
+
+
+def test_page_text_by_importance(spark):
+    # Sites made up for this test: wrappers with a frame's name, and a template line inside the article.
+    shapes = {
+        "a": "<div class='layout has-sidebar'><article><p>Text {i} here</p><div>Read more from us</div></article>"
+             "<div class=sidebar>Side {i}</div></div>",
+        "b": "<form><div class='page with-sidebar'><div>Text {i} here</div><div class=ad>Buy {i}</div></div></form>",
+        "c": "<main><p>Text {i} here</p></main><div class=related><p>Other {i}</p></div>",
+    }
+    pages = [(f"{host}{i}", f"http://{host}/{i}", shape.format(i=i)) for host, shape in shapes.items() for i in range(30)]
+    pages += [(f"copy{i}", f"http://d/{i}", "<article><p>One page under many addresses</article>") for i in range(30)]
+    found = {r.page_id: r.text for r in style_tree.extract(
+        spark.createDataFrame(pages, "page_id string, url string, html string")).collect()}
+    assert found == {f"{host}{i}": f"Text {i} here" for host in shapes for i in range(30)} | {
+        f"copy{i}": "One page under many addresses" for i in range(30)}
