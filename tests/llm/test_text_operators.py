@@ -170,3 +170,33 @@ def test_page_text_by_importance(spark):
         spark.createDataFrame(pages, "page_id string, url string, html string")).collect()}
     assert found == {f"{host}{i}": f"Text {i} here" for host in shapes for i in range(30)} | {
         f"copy{i}": "One page under many addresses" for i in range(30)}
+
+
+BSD_HEADER = """Copyright (c) 2020, Some Body. All rights reserved.
+
+# Redistribution and use in source and binary forms, with or
+# without modification, are permitted provided that"""
+GPL_HEADER = """/* This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version. */"""
+
+
+@pytest.mark.parametrize("text,names", [
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and", ["MIT"]),
+    (licenses.MIT + licenses.WARRANTY, ["MIT"]),
+    (licenses.BSD + licenses.DISCLAIMER, ["BSD-2-Clause"]),
+    (licenses.BSD + licenses.ENDORSE.replace("the copyright holder", "Some Body Inc") + licenses.DISCLAIMER, ["BSD-3-Clause"]),
+    (BSD_HEADER, ["BSD-3-Clause"]),
+    (GPL_HEADER, ["GPL-3.0"]),
+    (GPL_HEADER.replace("General", "Lesser General"), ["LGPL-3.0"]),
+    ("# SPDX-License-Identifier: MIT", ["MIT"]),
+    ("// SPDX-License-Identifier: (GPL-2.0-only WITH Classpath-exception-2.0) OR Zlib */", ["GPL-2.0", "Zlib"]),
+    ("MIT License\n\nCopyright (c) 2020 Some Body", ["MIT"]),
+    ("Released under the MIT License. Licensed under CC BY-NC 4.0.", ["MIT", "CC-BY-NC-4.0"]),
+    ("(c) Some Body. All rights reserved.", ["proprietary"]),
+    ("Some rights reserved. The license of the driver is 2 years old.", []),
+])
+def test_licenses_in_their_usual_forms(text, names):
+    # Copyright holders made up for this test.
+    assert [x["license"] for x in licenses.Scanner().scan("Prose.\n" + text)] == names
