@@ -44,8 +44,8 @@ def http_transport(timeout: float = TIMEOUT_SECONDS, concurrency: int | None = N
     """Answer requests with HTTP GETs made inside the tasks.
 
     Errors never raise: a transport failure gives ``error`` and no status, an
-    HTTP error gives its status and body.  ``concurrency`` repartitions the
-    requests to cap simultaneous connections.
+    HTTP error gives its status and body.  ``concurrency`` caps simultaneous
+    connections; by default there are as many as the session runs tasks.
     """
 
     def fetch(batches: Iterator) -> Iterator:
@@ -77,9 +77,8 @@ def http_transport(timeout: float = TIMEOUT_SECONDS, concurrency: int | None = N
             ).astype({"http_status": "Int32", "elapsed_ms": "int32"})
 
     def transport(requests: DataFrame) -> DataFrame:
-        if concurrency:
-            requests = requests.repartition(concurrency)
-        return requests.select("station_id", "url").mapInPandas(fetch, RESPONSE_DDL)
+        tasks = concurrency or requests.sparkSession.sparkContext.defaultParallelism
+        return requests.repartition(tasks).select("station_id", "url").mapInPandas(fetch, RESPONSE_DDL)
 
     return transport
 

@@ -48,3 +48,10 @@ def test_http_transport_reports_errors_without_raising(spark):
     reqs = spark.createDataFrame([(1, 0.0, 0.0, "http://127.0.0.1:9/none")], "station_id long, lat double, lon double, url string")
     (row,) = P.http_transport(timeout=2)(reqs).collect()
     assert row.error is not None and row.http_status is None and row.body is None
+
+
+def test_http_transport_spreads_requests_of_a_single_task(spark):
+    # made-up requests, never sent
+    reqs = spark.range(20).selectExpr("id AS station_id", "'http://127.0.0.1:9/none' AS url").coalesce(1)
+    assert P.http_transport()(reqs).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert P.http_transport(concurrency=3)(reqs).rdd.getNumPartitions() == 3
