@@ -25,11 +25,22 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return scored.filter(F.col("__score") >= LEAST_QUALITY).select(*docs.columns)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Add ``__row``, a number of each row's own, since ids may be missing or repeated.
+
+    The rows are stored, so that every later read sees the same numbers.
+    """
+    return stored(docs.withColumn("__row", F.monotonically_increasing_id()), "rows")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates: the one with the smallest id."""
-    kept = (shingle_join.near_duplicates(docs).filter("doc_id = component_id")
-            .select(F.col("doc_id").alias("__kept")).distinct())
-    return docs.join(kept, F.col("doc_id") == F.col("__kept"), "leftsemi").dropDuplicates(["doc_id"])
+    rows = numbered(docs)
+    groups = shingle_join.near_duplicates(rows, key="__row").select("__row", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", F.col("__row").alias("kept")))
+    kept = (groups.join(rows.select("__row", "doc_id"), "__row").groupBy("component_id").agg(first.alias("first"))
+            .select(F.col("first.kept").alias("__row")))
+    return rows.join(kept, "__row", "leftsemi").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,10 +50,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take each document as often as the mix of sources asks for, possibly never."""
-    copies = mixing.mix(docs).filter("copies > 0").select(F.col("doc_id").alias("__doc"), "copies")
-    return (docs.join(copies, F.col("doc_id") == F.col("__doc"))
+    rows = numbered(docs)
+    copies = mixing.mix(rows, row="__row").filter("copies > 0").select("__row", "copies")
+    return (rows.join(copies, "__row")
             .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-            .select(*(docs[c] for c in docs.columns)))
+            .select(*(rows[c] for c in docs.columns)))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

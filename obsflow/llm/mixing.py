@@ -82,7 +82,7 @@ def tilt(size, target, steps: int = 60):
 
 
 def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
-        weights: tuple[float, ...] = (1, 2, 3), most: float = 3.0) -> DataFrame:
+        weights: tuple[float, ...] = (1, 2, 3), most: float = 3.0, row: str | None = None) -> DataFrame:
     """Decide how many copies of each document a mix takes.
 
     Returns ``key``, size (words), source, source_size, target, rate, copies
@@ -90,15 +90,19 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
     running totals over documents of like length never drift by more than one
     document.  Equal input gives equal output.  Sources without words, and
     null as a source, are sources like others; an empty table gives no rows.
+    ``row`` names a column that tells rows with equal or missing keys apart; it
+    is returned too.
     """
-    sizes = docs.select(F.col(key), F.col(source).alias("source"), n_words(text).alias("size"))
+    keys = [key] + ([row] if row else [])
+    sizes = docs.select(*keys, F.col(source).alias("source"), n_words(text).alias("size"))
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     rated = (source_targets(totals, weights, most)
              .withColumn("rate", tilt(F.col("source_size"), F.col("target")))
              .withColumn("rate", F.least(F.lit(float(most)), F.round("rate", 12)))
              .withColumnRenamed("source", "s"))
     band = F.floor(8 * F.log2(F.col("size") + 1)).cast("int")
-    dealt = sizes.withColumns({"band": band, "deal": F.pmod(F.xxhash64(key), F.lit(PARTS)).cast("int")})
+    dealt_by = F.when(F.col(key).isNull(), F.xxhash64(*keys)).otherwise(F.xxhash64(key))
+    dealt = sizes.withColumns({"band": band, "deal": F.pmod(dealt_by, F.lit(PARTS)).cast("int")})
     groups = dealt.groupBy("source", "band", "deal").agg(F.count("*").alias("n"))
     earlier = (Window.partitionBy("source").orderBy("band", "deal")
                .rowsBetween(Window.unboundedPreceding, -1))
@@ -106,11 +110,11 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
                .join(rated, F.col("source").eqNullSafe(F.col("s")))
                .select(F.col("source").alias("s"), F.col("band").alias("b"), F.col("deal").alias("d"),
                        "earlier", "source_size", "target", "rate"))
-    within = Window.partitionBy("source", "band", "deal").orderBy(key)
+    within = Window.partitionBy("source", "band", "deal").orderBy(*keys)
     place = F.col("earlier") + F.col("nth")
     copies = F.floor(place * F.col("rate") + 0.5) - F.floor((place - 1) * F.col("rate") + 0.5)
     return (dealt.withColumn("nth", F.row_number().over(within))
             .join(offsets, F.col("source").eqNullSafe(F.col("s")) & (F.col("band") == F.col("b"))
                   & (F.col("deal") == F.col("d")))
-            .select(key, "size", "source", "source_size", "target", "rate", copies.alias("copies"),
+            .select(*keys, "size", "source", "source_size", "target", "rate", copies.alias("copies"),
                     (copies * F.col("size")).alias("taken")))

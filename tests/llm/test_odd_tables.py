@@ -57,6 +57,19 @@ def test_stages(spark, odd_docs, sf0001, name, stage):
     assert stage(spark, odd_docs.limit(0), sf0001).isEmpty()
 
 
+def test_stages_keep_rows_with_missing_and_repeated_ids(spark, sf0001):
+    # Documents made up for this test.
+    one, other, third, fourth = (" ".join(f"{c}{i}" for i in range(60)) for c in "abcd")
+    rows = [(5, one), (5, other), (7, one + " more"), (3, other + " more"), (None, third), (None, fourth), (5, None)]
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t or "")) for i, t in rows], DOCS)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, sf0001)
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == sorted(
+        [(5, one), (3, other + " more"), (0, third), (0, fourth), (5, "")])
+    # A single source is taken once as a whole.
+    mixed = corpus_pipeline.mix_sources(spark, docs, sf0001)
+    assert sorted((r.doc_id or 0, r.text or "") for r in mixed.collect()) == sorted((i or 0, t or "") for i, t in rows)
+
+
 def test_pipeline_keeps_one_document_of_each_group_and_encodes_the_rest(spark, sf0001):
     found = corpus_pipeline.run(spark, sf0001)
     assert found.filter("not intact or n_tokens != size(ids)").isEmpty()
