@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsflow.llm import (bpe, licenses, mixing, near_vectors, quality, secrets, shingle_join, style_tree,
-                         token_counts, vector_search)
+from obsflow.llm import (bpe, lexical_search, licenses, mixing, near_vectors, packing, quality, secrets, shingle_join,
+                         style_tree, token_counts, vector_search, whitening)
 from obsflow.llm.text import tokenizer_file
 from obsflow.sources.tables import read_table
 
@@ -94,3 +94,24 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles."""
     return shingle_join.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each piece of a document lies in training sequences of at most 1024 tokens."""
+    pieces = packing.pack(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizers))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                         F.col("offset").cast("long").alias("offset"), "context", "step_id")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on its first eight whitened components, one row per component."""
+    white = whitening.whiten(read_table(spark, folder, "embeddings"), components=8)
+    return (white.select("vec_id", "n", F.expr("try_cast(deviation as bigint)").alias("deviation"), "identity_error",
+                         F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "on"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "on.whitened", "on.explained",
+                    "identity_error"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark passage."""
+    return lexical_search.search(read_table(spark, folder, "benchmark"), read_table(spark, folder, "documents"))

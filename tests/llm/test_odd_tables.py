@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from obsflow.llm import (bpe, licenses, mixing, near_vectors, quality, secrets, shingle_join, style_tree,
-                         token_counts, vector_search)
+from obsflow.llm import (bpe, lexical_search, licenses, mixing, near_vectors, packing, quality, secrets, shingle_join,
+                         style_tree, token_counts, vector_search, whitening)
 from obsflow.llm.text import tokenizer_file
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -22,6 +22,7 @@ OPERATORS = {
     "redact": secrets.redact,
     "encode and decode": lambda docs: bpe.decode(
         bpe.encode(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken")), tokenizer_file("byte_bpe_multi_50k.tiktoken")),
+    "packing": lambda docs: packing.pack(docs, tokenizer_file("byte_bpe_50k.json")).filter("start + length = doc_tokens"),
     "page text": lambda docs: style_tree.extract(docs, key="doc_id", url="source", page="text"),
 }
 
@@ -41,9 +42,17 @@ def test_text_operators(spark, odd_docs, name):
     assert OPERATORS[name](clashing.limit(0)).count() == 0
 
 
+def test_lexical_search(odd_docs):
+    clashing = odd_docs.withColumns({c: F.lit("own") for c in [*CLASHING, "doc", "query", "terms", "rank"]})
+    found = lexical_search.search(clashing, clashing, query_key="n_chars")
+    assert found.filter("n_chars = 6").select("rank", "doc_id").collect() == [(1, None)]
+    assert found.filter("n_chars = 1000000").select("doc_id").collect() == [(3,)]
+
+
 def test_vector_operators(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>, id string, v string, copies string")
     assert near_vectors.near_duplicates(empty).isEmpty() and vector_search.search(empty, empty).isEmpty()
+    assert whitening.whiten(empty).isEmpty()
     one = spark.createDataFrame([(1, [1.0, 0.0], "x", "y", "z")], empty.schema)
     assert near_vectors.near_duplicates(one).count() == 1 and vector_search.search(one, one).isEmpty()
 
