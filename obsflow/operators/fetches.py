@@ -95,11 +95,16 @@ def station_poll_coverage(fetches: DataFrame, stations: DataFrame, default_secon
         F.when(expected > 0, made / expected).alias("coverage"))
 
 
+def with_success(fetches: DataFrame) -> DataFrame:
+    """Add ``succeeded``: no transport error, an HTTP status from 200 to 399 and a body that is one JSON object."""
+    ok = F.col("error").isNull() & F.col("http_status").between(200, 399) & _body_is_object(F.col("body"))
+    return fetches.withColumn("succeeded", F.coalesce(ok, F.lit(False)))
+
+
 def build_messages(fetches: DataFrame, stations: DataFrame) -> DataFrame:
     """Raw messages the poller publishes for successful fetches.
 
-    A fetch succeeds when it has no transport error, an HTTP status from 200
-    to 399 and a body that is one JSON object.  The message is the body's
+    The message is the body's
     ``current_weather`` object as received (an empty object when absent or not
     an object) plus ``timestamp`` (request time, epoch seconds with fraction)
     and ``location`` (the station's coordinate, NULL when unregistered), as
@@ -108,12 +113,7 @@ def build_messages(fetches: DataFrame, stations: DataFrame) -> DataFrame:
     parsed = F.from_json(F.col("body"), _BODY_DDL, _BODY_OPTIONS)
     with_parse = fetches.select("*", F.inline(F.array(F.struct(parsed.alias("_b")))))
     b = F.col("_b")
-    ok = (
-        F.col("error").isNull()
-        & F.col("http_status").between(200, 399)
-        & _body_is_object(F.col("body"))
-    )
-    good = with_parse.filter(F.coalesce(ok, F.lit(False)))
+    good = with_success(with_parse).filter("succeeded")
     coords = (
         stations.select("station_id", "lat", "lon")
         .dropDuplicates(["station_id"])
@@ -140,6 +140,7 @@ def build_messages(fetches: DataFrame, stations: DataFrame) -> DataFrame:
     return located.select(
         "fetch_id",
         "station_id",
+        "requested_at",
         F.lit(None).cast("binary").alias("key"),
         text.cast("binary").alias("value"),
         ts.alias("timestamp"),

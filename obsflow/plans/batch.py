@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow import schemas, session
+from obsflow.operators import climate as C
 from obsflow.operators import fetches as FX
+from obsflow.operators import last_known as K
 from obsflow.operators import locations as L
 from obsflow.operators import models as M
 from obsflow.operators import quality as Q
@@ -241,6 +243,27 @@ def ingest_observations(spark: SparkSession, folder: str) -> DataFrame:
     return FX.ingest_observations(tables.fetch_responses(spark, folder), tables.stations(spark, folder))
 
 
+def last_known_at_poll(spark: SparkSession, folder: str) -> DataFrame:
+    """Each poll with the newest weather known for its station just before it."""
+    return K.last_known_at_poll(tables.fetch_responses(spark, folder), _accepted(spark, folder),
+                                tables.stations(spark, folder))
+
+
+def climate_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Temperature and wind from a station's day up to the network's month."""
+    return C.climate_report(L.distinct_readings(_accepted(spark, folder)), tables.stations(spark, folder))
+
+
+def period_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Weeks and months answered from stored daily summaries alone."""
+    return C.period_statistics(_stored(spark, "daily-sketches", C.daily_sketches(_accepted(spark, folder))))
+
+
+def fill_hourly_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly temperatures per location with short gaps bridged."""
+    return C.fill_hourly_gaps(L.distinct_readings(_accepted(spark, folder)))
+
+
 # --- publishing steps ---------------------------------------------------------
 
 def _published(spark: SparkSession, name: str, records: DataFrame) -> DataFrame:

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from obsflow import schemas, session
 from obsflow.operators import serving as S
 from obsflow.sinks import aggregate_table
-from obsflow.sources import raw_stream
+from obsflow.sources import raw_stream, tables
 from obsflow.streaming import CATCH_UP
-from obsflow.streaming import control, delivery, summary, topic_jobs
+from obsflow.streaming import alerts, control, delivery, delivery_audit, recovery, summary, topic_jobs
 
 # Most records in one backfill micro-batch; files are capped at a quarter of it
 # and replayed four per trigger.
@@ -75,6 +75,17 @@ def stream_revision_log(spark: SparkSession, folder: str) -> DataFrame:
     return aggregate_table.read(spark, table)
 
 
+def restore_windows_from_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
+    """The aggregate table rebuilt from the live job's checkpoint alone, as
+    after the loss of the job's own table."""
+    session.prepare(spark)
+    work = session.work_dir(spark, "restore")
+    run_summary_to_table(spark, _topic(spark, folder), work)
+    restored = f"{work}/restored_aggregates"
+    recovery.restore_table(spark, f"{work}/checkpoint-table", restored)
+    return _without_batch(aggregate_table.read(spark, restored))
+
+
 def stream_console_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The complete-mode snapshot after the last micro-batch."""
     session.prepare(spark)
@@ -149,6 +160,29 @@ def deliver_live_stream(spark: SparkSession, folder: str) -> DataFrame:
     return published("processed").union(published("dead_letter"))
 
 
+def alert_silent_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """Outages of over a day of every active station, as the alert job reports them."""
+    session.prepare(spark)
+    work = session.work_dir(spark, "silence")
+    stations = tables.stations(spark, folder)
+    q = alerts.start_silence_alerts(_topic(spark, folder), stations, f"{work}/alerts", f"{work}/checkpoint", CATCH_UP)
+    control.run_all_to_completion([q])
+    return alerts.current_alerts(spark.read.parquet(f"{work}/alerts"), stations)
+
+
+def audit_poll_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the observation of each successful poll reached the raw topic."""
+    session.prepare(spark)
+    work = session.work_dir(spark, "delivery-audit")
+    stations, fetches = tables.stations(spark, folder), tables.fetch_responses(spark, folder)
+    fetch_stream = raw_stream.table_stream(spark, folder, name="fetch_responses", schema=fetches.schema)
+    q = delivery_audit.start_delivery_audit(fetch_stream, _topic(spark, folder), stations, f"{work}/deliveries",
+                                            f"{work}/checkpoint", CATCH_UP)
+    control.run_all_to_completion([q])
+    delivered = spark.read.schema("fetch_id BIGINT, delivered_at TIMESTAMP").parquet(f"{work}/deliveries")
+    return delivery_audit.delivery_report(delivery_audit.expected_messages(fetches, stations), delivered)
+
+
 def archive_raw_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The raw topic landed in day partitions, read back."""
     session.prepare(spark)

@@ -30,18 +30,6 @@ READING_FIELDS = (
 INT_FIELDS = ("interval", "is_day", "weathercode")
 DOUBLE_FIELDS = ("temperature", "windspeed", "winddirection")
 
-READING = T.StructType(
-    [
-        T.StructField("time", T.StringType()),
-        T.StructField("interval", T.IntegerType()),
-        T.StructField("temperature", T.DoubleType()),
-        T.StructField("windspeed", T.DoubleType()),
-        T.StructField("winddirection", T.DoubleType()),
-        T.StructField("is_day", T.IntegerType()),
-        T.StructField("weathercode", T.IntegerType()),
-    ]
-)
-
 # Stored window summary (the aggregate table), with the writing micro-batch.
 AGGREGATE_COLUMNS = (
     "window_start",

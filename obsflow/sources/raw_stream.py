@@ -8,6 +8,7 @@ not care whether it reads a broker or a landed folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from obsflow import schemas
 from obsflow.sources.tables import table_path
@@ -48,32 +49,34 @@ def file_stream(
     folder: str,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    schema: StructType = schemas.RAW_ENVELOPE,
 ) -> DataFrame:
-    """Stream Parquet files of the envelope shape from ``folder``.
+    """Stream Parquet files, by default of the envelope shape, from ``folder``.
 
     ``file_glob`` restricts the files (for example one table's file in a
     folder of tables); ``max_files_per_trigger`` bounds each micro-batch.
     Files are taken oldest first, so each file is one unit of replay.  A file
     that is gone by the time it is read is skipped.
     """
-    reader = spark.readStream.schema(schemas.RAW_ENVELOPE).option("ignoreMissingFiles", "true")
+    reader = spark.readStream.schema(schema).option("ignoreMissingFiles", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder).select(*ENVELOPE_COLUMNS)
+    return reader.parquet(folder).select(*schema.fieldNames())
 
 
-def table_stream(spark: SparkSession, tables_folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The ``raw_messages`` table of a folder of tables, read as a stream.
+def table_stream(spark: SparkSession, tables_folder: str, max_files_per_trigger: int | None = None,
+                 name: str = "raw_messages", schema: StructType = schemas.RAW_ENVELOPE) -> DataFrame:
+    """A table of a folder of tables, by default the raw topic, read as a stream.
 
     The table may be one Parquet file or a folder of many.
     """
-    path = table_path(tables_folder, "raw_messages")
+    path = table_path(tables_folder, name)
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
     files = place.getFileSystem(spark._jsc.hadoopConfiguration())
     if not files.exists(place):
         raise FileNotFoundError(path)
     if files.getFileStatus(place).isDirectory():
-        return file_stream(spark, path, None, max_files_per_trigger)
-    return file_stream(spark, tables_folder, "raw_messages.parquet", max_files_per_trigger)
+        return file_stream(spark, path, None, max_files_per_trigger, schema)
+    return file_stream(spark, tables_folder, f"{name}.parquet", max_files_per_trigger, schema)
