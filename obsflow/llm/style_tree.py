@@ -3,10 +3,11 @@
 The pages of one host share a template.  Their element trees are merged by
 position and style, and each node of the merged tree gets an importance: high
 if its content and the make-up of its parent differ from page to page, low if
-they repeat.  So does each text at a node.  What has low importance is removed
-from every page.  Markup only shifts the balance: an article has to repeat more
-before it is removed, and navigation, footers or adverts are removed even if
-they change, unless the element so named holds the article itself.
+most pages share them.  So does each text at a node.  What has low importance
+is removed from every page, unless it stands within important text, as a
+heading that many articles have.  Markup shifts the balance: an article has to
+repeat more before it is removed, and navigation, footers or adverts are removed
+even if they change, unless the element so named holds the article itself.
 """
 
 from __future__ import annotations
@@ -14,13 +15,17 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Container, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from obsflow.llm.components import stored
-from obsflow.llm.text import map_texts
+from obsflow.llm.text import bound_batches, map_texts, slices
 
 #: Elements without readable text.  Scripts and styles are single tokens.
 SILENT = set("noscript template svg math iframe object canvas head select textarea button".split())
@@ -51,16 +56,17 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
         "th": {"td", "th"}, "option": {"option"}}
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style)\b(?:[^\"'>]+|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^\"'>]+|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>", re.IGNORECASE | re.DOTALL)
+    r"<!--.*?(?:-->|\Z)|<(script|style)\b(?:[^>=]+|=\s*(?:\"[^\"]*\"|'[^']*')?)*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*(?:\"[^\"]*\"|'[^']*')?)*+)>|<[!?][^>]*>", re.IGNORECASE | re.DOTALL)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 
-BLOCKS = "array<struct<node:long,parent:long,known:int,content:long,text:string>>"
 SIGHTS = "array<struct<node:long,parent:long,value:long,n:int>>"
 
 #: Pages without a text that a site is taken to have besides those seen, so
 #: that a text on both of two pages is no template yet.
-UNSEEN = 8
+UNSEEN = 3
+#: Bits of surprise at which a text or layout counts as fully important: at most a quarter of the pages have it.
+FULL_BITS = 2.0
 #: Importance that a place in an article adds.
 ARTICLE_BONUS = 0.3
 
@@ -192,14 +198,23 @@ def sights(page: str) -> tuple[int, list[dict]]:
             [{"node": node, "parent": parent, "value": value, "n": n} for (node, parent, value), n in seen.items()])
 
 
+def surprise(pages: Column, total: Column) -> Column:
+    """Importance of what ``pages`` of a site's ``total`` pages have in common.
+
+    Its information in bits, on a scale from 0 for all pages to 1.  It depends
+    on the share of the pages, not on the size of the site.
+    """
+    return F.least(F.log2((total + UNSEEN) / pages) / FULL_BITS, F.lit(1.0))
+
+
 def importances(rows: DataFrame, depth: float = 0.9) -> DataFrame:
     """(host, item, importance) of the nodes of each site, and of texts that repeat at a node.
 
     ``rows`` has the host and html of every page.  The content part of a node
-    is one minus the mean entropy of the texts at that node over the site's
-    pages; the presentation part is the entropy of the sequences of blocks
-    below its parent.  A text's importance is its own share of the content
-    part.  All lie between 0 and 1.  Copies of a page count once.
+    is the mean surprise, or entropy, of the texts at that node; the
+    presentation part is that of the sequences of blocks below its parent.  A
+    text's importance is its own surprise.  All lie between 0 and 1.  Copies of
+    a page count once.
     """
 
     def prepare():
@@ -213,20 +228,41 @@ def importances(rows: DataFrame, depth: float = 0.9) -> DataFrame:
     values = stored(pages.dropDuplicates(["host", "digest"]).select("host", F.inline("sights"))
                     .groupBy("host", "node", "parent", "value")
                     .agg(F.count("*").alias("pages"), F.sum("n").alias("n")), "values")
-    known_by = F.log(F.col("pages").cast("double"))
-    scale = F.log(F.col("m") + F.lit(float(UNSEEN)))
-    styles = (values.filter("parent is null").groupBy("host", F.col("node").alias("parent"))
-              .agg(F.sum("pages").alias("m"), F.sum(F.col("pages") * known_by).alias("same")))
-    texts = values.filter("parent is not null")
-    nodes = texts.groupBy("host", "node", "parent").agg(
-        F.sum("n").alias("total"), F.sum(F.col("n") * known_by).alias("spread"))
-    content = 1 - F.col("spread") / F.col("total") / scale
-    presentation = 1 - F.col("same") / F.col("m") / scale
-    return (nodes.join(styles, ["host", "parent"])
-            .select("host", F.col("node").alias("item"),
-                    (depth * content + (1 - depth) * presentation).alias("importance"))
-            .union(texts.filter("pages > 1").join(styles, ["host", "parent"])
-                   .select("host", "value", 1 - known_by / scale)))
+    # Pages that have the parent, and how surprising its layouts are.
+    layouts = values.filter("parent is null").select("host", F.col("node").alias("parent"), "pages")
+    having = layouts.groupBy("host", "parent").agg(F.sum("pages").alias("m"))
+    styles = layouts.join(having, ["host", "parent"]).groupBy("host", "parent", "m").agg(
+        (F.sum(F.col("pages") * surprise(F.col("pages"), F.col("m"))) / F.first("m")).alias("presentation"))
+    texts = values.filter("parent is not null").join(styles, ["host", "parent"]).withColumn(
+        "own", surprise(F.col("pages"), F.col("m")))
+    nodes = texts.groupBy("host", "node").agg(
+        (F.sum(F.col("n") * F.col("own")) / F.sum("n")).alias("content"), F.first("presentation").alias("presentation"))
+    return (nodes.select("host", F.col("node").alias("item"),
+                         (depth * F.col("content") + (1 - depth) * F.col("presentation")).alias("importance"))
+            .union(texts.filter("pages > 1").select("host", "value", "own")))
+
+
+def main_texts(found: list[dict], low: Container[int], lowest: Container[int]) -> list[str]:
+    """The blocks of a page that belong to its main text.
+
+    ``low`` holds the site's nodes and texts of low importance, ``lowest``
+    those that are removed even from an article.  A block of low importance is
+    kept if more of the article follows, or if it lies between important
+    blocks of its own parent.
+    """
+    def important(b: dict) -> bool:
+        repeated = lowest if b["known"] > 0 else low
+        return b["known"] >= 0 and b["node"] not in repeated and b["content"] not in repeated
+
+    first: dict[int | None, int] = {}
+    last: dict[int | None, int] = {}
+    for i, b in enumerate(found):
+        if important(b):
+            branch = None if b["known"] > 0 else b["parent"]
+            first.setdefault(branch, i)
+            last[branch] = i
+    return [b["text"] for i, b in enumerate(found) if b["known"] > 0 and i <= last.get(None, -1)
+            or b["known"] == 0 and first.get(b["parent"], i + 1) <= i <= last[b["parent"]]]
 
 
 def extract(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html",
@@ -236,25 +272,30 @@ def extract(pages: DataFrame, key: str = "page_id", url: str = "url", page: str
     Blocks are joined by an empty line; character references are decoded and
     white space inside a block becomes one space.  A null or empty page gives
     an empty text.  Pages without a host form one site.  Nodes and texts with an
-    importance below ``least`` are left out.
+    importance below ``least`` are left out, where they don't stand within
+    important text.
     """
     host = F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(F.col(key).alias("page"), F.col(url).alias("url"), host.alias("host"), F.col(page).alias("html"))
-    # Only what repeats has low importance, so a site's list stays short.  It is
-    # stored, so that its size is known before the pages would be shuffled.
+    # Only what most pages share has low importance, so a site's list is no
+    # longer than a few pages have blocks.  It is stored, so that its size is
+    # known before the pages would be shuffled.
     item, importance = F.col("item"), F.col("importance")
     low = stored(importances(rows).filter(importance < least).groupBy("host").agg(
         F.collect_list(item).alias("low"),
         F.collect_list(F.when(importance < least - ARTICLE_BONUS, item)).alias("lowest")), "low")
-    parsed = map_texts(rows, "html", f"blocks {BLOCKS}", lambda: lambda texts: [[blocks(t) for t in texts]],
-                       keep_text=False)
-
-    def repeats(items: str, b):
-        items = F.coalesce(items, F.array().cast("array<bigint>"))
-        return F.array_contains(items, b["node"]) | F.array_contains(items, b["content"])
-
-    kept = F.filter("blocks", lambda b: ((b["known"] > 0) & ~repeats("lowest", b)) | (
-        (b["known"] == 0) & ~repeats("low", b)))
-    return (parsed.join(low, "host", "left")
-            .select(F.col("page").alias(key), F.col("url").alias(url),
-                    F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n").alias("text")))
+
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "html"):
+                repeated = (map(frozenset, pc.fill_null(part.column(c), []).to_pylist()) for c in ("low", "lowest"))
+                found = ["\n\n".join(main_texts(blocks(text or ""), *lists))
+                         for text, *lists in zip(part.column("html").to_pylist(), *repeated)]
+                yield pa.RecordBatch.from_arrays([*part.columns[:2], pa.array(found, pa.string())],
+                                                 names=["page", "url", "text"])
+
+    bound_batches(pages.sparkSession)
+    fields = [rows.schema["page"], rows.schema["url"], T.StructField("text", T.StringType())]
+    made = rows.join(low, "host", "left").select("page", "url", "html", "low", "lowest").mapInArrow(
+        texts, T.StructType(fields))
+    return made.select(F.col("page").alias(key), F.col("url").alias(url), "text")

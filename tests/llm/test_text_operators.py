@@ -200,3 +200,33 @@ GPL_HEADER = """/* This program is free software: you can redistribute it and/or
 def test_licenses_in_their_usual_forms(text, names):
     # Copyright holders made up for this test.
     assert [x["license"] for x in licenses.Scanner().scan("Prose.\n" + text)] == names
+
+
+def test_headings_that_many_articles_share_stay(spark):
+    """However large the site, and whether or not markup names the article."""
+    def words(i):
+        return f"Step {i} takes {i * 7} minutes"
+
+    shapes = {
+        "few": lambda i: (f"<div class=top>Menu</div><div class=body><p>{words(i)}</p>"
+                          + ("<h2>Ingredients</h2>" if i % 10 == 0 else "") + f"<p>Dish {i}</p></div><div>Imprint</div>"),
+        "all": lambda i: (f"<div class=top>Menu</div><div class=body><p>{words(i)}</p><h2>Ingredients</h2>"
+                          f"<p>Dish {i}</p></div><div>Imprint</div>"),
+        "half": lambda i: (f"<nav>Menu</nav><article><p>{words(i)}</p>" + ("<h2>References</h2>" if i % 2 else "")
+                           + f"<ul><li>Book {i}</ul><p>Read our magazine</p></article>"),
+    }
+    for size in (20, 400):
+        pages = [(f"{name}{i}", f"http://{name}/{i}", shape(i)) for name, shape in shapes.items() for i in range(size)]
+        found = {r.page_id: r.text for r in style_tree.extract(
+            spark.createDataFrame(pages, "page_id string, url string, html string")).collect()}
+        for i in range(size):
+            few = ["Ingredients"] if i % 10 == 0 else []
+            assert found[f"few{i}"].split("\n\n") == [words(i), *few, f"Dish {i}"]
+            assert found[f"all{i}"].split("\n\n") == [words(i), "Ingredients", f"Dish {i}"]
+            half = ["References"] if i % 2 else []
+            assert found[f"half{i}"].split("\n\n") == [words(i), *half, f"Book {i}"]
+
+
+def test_quotes_in_bare_attribute_values():
+    page = "<p data-x=it's>One</p><p title = \"a > b\">Two</p><p title='c > d' \">Three</p>"
+    assert [b["text"] for b in style_tree.blocks(page)] == ["One", "Two", "Three"]
