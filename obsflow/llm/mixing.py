@@ -2,9 +2,13 @@
 
 Entropy balancing: among all rates at which documents could be taken, choose
 those closest to taking each document once (least relative entropy, weighted by
-words) whose words meet every source's target.  The convex dual has one
-multiplier per source; Newton's method finds it, and a document's rate is its
-exponential.  Rates become whole copies by systematic rounding.
+words) whose words meet every target.  The convex dual has one multiplier per
+constraint, and a document's rate is the exponential of the sum of those that
+apply to it.  Newton's method finds the multipliers of one column at a time from
+gradient and curvature summed over the documents; those under the same
+constraints have equal rates and are summed beforehand.
+Rates become whole copies by running words, so a source misses its target by
+less than a document.
 """
 
 from __future__ import annotations
@@ -16,8 +20,10 @@ from obsflow.llm.components import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-#: Parts into which the documents of one source and length band are dealt.
-PARTS = 64
+#: Newton steps for a column's multipliers, and the longest one: far from the solution they would overshoot.
+STEPS, LONGEST = 60, 2.0
+#: Most turns over all columns.
+TURNS = 50
 
 
 def n_words(text: str):
@@ -69,52 +75,105 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...], most: float)
                         F.least("ceiling", level * F.col("weight")).alias("target"))
 
 
-def tilt(size, target, steps: int = 60):
-    """Rate exp(x) of a source whose x solves size * exp(x) = target, by Newton's method.
+def newton(target, reached):
+    """The multiplier x that solves reached * exp(x) = target.
 
-    The dual of the balancing problem splits into one such equation per
-    source, since every document counts towards one source only.
+    ``reached`` is the dual's curvature at 0, and target - reached its slope.
+    Columns of sources, which share no documents, have one such equation each.
     """
-    ratio = target / size
-    x = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), F.lit(0.0),
-                    lambda x, _: x - 1 + ratio * F.exp(-x))
-    return F.when((size > 0) & (target > 0), F.exp(x)).otherwise(0.0)
+    ratio = F.try_divide(target, reached)
+    found = F.aggregate(F.sequence(F.lit(1), F.lit(STEPS)), F.lit(0.0),
+                        lambda x, _: x + F.least(ratio * F.exp(-x) - 1, F.lit(LONGEST)))
+    return F.when(ratio.isNotNull(), found)
+
+
+def balance(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
+    """Add ``rate`` to cells, groups of documents under the same constraints.
+
+    ``cells`` has a column for each constraint and the cell's ``words``;
+    ``targets`` gives for each such column a table of its values and the
+    ``target`` words that all cells with the value shall have together.  A
+    value without a target is free.
+    """
+    for i, (column, target) in enumerate(targets.items()):
+        target = target.select(F.col(column).alias("v"), F.col("target").alias(f"target_{i}"))
+        cells = cells.join(target, F.col(column).eqNullSafe(F.col("v")), "left").drop("v")
+    cells = cells.withColumn("x", F.lit(0.0))
+    for _ in range(TURNS):
+        moved = F.lit(0.0)
+        for i, column in enumerate(targets):
+            reached = F.sum(F.col("words") * F.exp("x")).over(Window.partitionBy(column))
+            cells = cells.withColumn(f"step_{i}", F.coalesce(newton(F.col(f"target_{i}"), reached), F.lit(0.0)))
+            cells = cells.withColumn("x", F.col("x") + F.col(f"step_{i}"))
+            moved = F.greatest(moved, F.abs(f"step_{i}"))
+        if len(targets) == 1:  # solved in one turn
+            break
+        cells = stored(cells.withColumn("moved", moved), "cells")
+        if (cells.agg(F.max("moved")).first()[0] or 0.0) < 1e-6:
+            break
+    return cells.select(*targets, "words", F.when(F.col("words") > 0, F.exp("x")).otherwise(0.0).alias("rate"))
 
 
 def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
-        weights: tuple[float, ...] = (1, 2, 3), most: float = 3.0, row: str | None = None) -> DataFrame:
+        weights: tuple[float, ...] = (1, 2, 3), most: float = 3.0, row: str | None = None,
+        shares: dict[str, dict[str, float]] | None = None) -> DataFrame:
     """Decide how many copies of each document a mix takes.
 
     Returns ``key``, size (words), source, source_size, target, rate, copies
-    and taken (words taken).  Copies are the rate rounded up or down, such that
-    running totals over documents of like length never drift by more than one
-    document.  Equal input gives equal output.  Sources without words, and
-    null as a source, are sources like others; an empty table gives no rows.
-    ``row`` names a column that tells rows with equal or missing keys apart; it
-    is returned too.
+    and taken (words taken).  Copies are the rate rounded up or down, and at
+    most ``most``.  Without ``shares``, each source misses its target by at most
+    half of one document.  Equal rows in any order give equal results, also if
+    keys repeat.  Sources without words, and null as a source, are sources like
+    others; an empty table gives no rows.
+
+    ``shares`` asks for shares of all words by the values of further columns,
+    such as ``{"lang": {"en": 0.5}}``; the sources then meet theirs together
+    with these, as far as ``most`` allows.  ``row`` names a column that tells
+    rows with equal or missing keys apart; it is returned too.
     """
     keys = [key] + ([row] if row else [])
-    sizes = docs.select(*keys, F.col(source).alias("source"), n_words(text).alias("size"))
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    rated = (source_targets(totals, weights, most)
-             .withColumn("rate", tilt(F.col("source_size"), F.col("target")))
-             .withColumn("rate", F.least(F.lit(float(most)), F.round("rate", 12)))
-             .withColumnRenamed("source", "s"))
-    band = F.floor(8 * F.log2(F.col("size") + 1)).cast("int")
-    dealt_by = F.when(F.col(key).isNull(), F.xxhash64(*keys)).otherwise(F.xxhash64(key))
-    dealt = sizes.withColumns({"band": band, "deal": F.pmod(dealt_by, F.lit(PARTS)).cast("int")})
-    groups = dealt.groupBy("source", "band", "deal").agg(F.count("*").alias("n"))
-    earlier = (Window.partitionBy("source").orderBy("band", "deal")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = (groups.withColumn("earlier", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-               .join(rated, F.col("source").eqNullSafe(F.col("s")))
-               .select(F.col("source").alias("s"), F.col("band").alias("b"), F.col("deal").alias("d"),
-                       "earlier", "source_size", "target", "rate"))
-    within = Window.partitionBy("source", "band", "deal").orderBy(*keys)
-    place = F.col("earlier") + F.col("nth")
-    copies = F.floor(place * F.col("rate") + 0.5) - F.floor((place - 1) * F.col("rate") + 0.5)
-    return (dealt.withColumn("nth", F.row_number().over(within))
-            .join(offsets, F.col("source").eqNullSafe(F.col("s")) & (F.col("band") == F.col("b"))
-                  & (F.col("deal") == F.col("d")))
-            .select(*keys, "size", "source", "source_size", "target", "rate", copies.alias("copies"),
-                    (copies * F.col("size")).alias("taken")))
+    further = {f"by_{i}": column for i, column in enumerate(shares or {})}
+    by = ["source", *further]
+    sizes = stored(docs.select(
+        *keys, F.col(source).alias("source"), *[F.col(c).alias(name) for name, c in further.items()],
+        n_words(text).alias("size"), F.xxhash64(key, text).alias("place")), "sizes")
+    # A shuffled order of the documents, cut into 4096 runs.
+    sizes = sizes.withColumn("run", F.shiftright("place", 52))
+    runs = stored(sizes.groupBy(*by, "run").agg(F.sum("size").alias("w")), "runs")
+    cells = runs.groupBy(*by).agg(F.sum("w").alias("words"))
+    by_source = stored(source_targets(cells.groupBy("source").agg(F.sum("words").alias("source_size")), weights, most),
+                       "targets")
+    targets = {"source": by_source.select("source", "target")}
+    total = by_source.agg(F.sum("source_size")).first()[0] or 0
+    for name, column in further.items():
+        wanted = [(value, float(share * total)) for value, share in shares[column].items()]
+        targets[name] = docs.sparkSession.createDataFrame(
+            wanted, f"{name} {sizes.schema[name].dataType.simpleString()}, target double")
+    rated = balance(cells, targets).withColumn("rate", F.least(F.lit(float(most)), F.round("rate", 12)))
+
+    def same(left: list[str], right: list[str]):
+        return [F.col(a).eqNullSafe(F.col(b)) for a, b in zip(left, right)]
+
+    # One more copy than the rate's whole part goes to the first documents,
+    # until their words make up the rest.  Only the run in which that happens
+    # has to be put in order.
+    names = [f"c_{c}" for c in by]
+    before = Window.partitionBy(*by).orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    rest = (F.col("rate") - F.floor("rate")) * F.col("words")
+    last = (runs.withColumn("before", F.coalesce(F.sum("w").over(before), F.lit(0)))
+            .select(*[F.col(c).alias(n) for c, n in zip(by, names)], F.col("run").alias("last"), "before", "w"))
+    plan = (rated.withColumn("rest", rest)
+            .join(last, [*same(by, names), F.col("before") <= F.col("rest"), F.col("rest") < F.col("before") + F.col("w")],
+                  "left").drop(*names)
+            .join(by_source.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
+            .select(*[F.col(c).alias(n) for c, n in zip(by, names)], "rate", "rest", "last", "before", "source_size",
+                    "target"))
+    planned = sizes.join(stored(plan, "plan"), same(by, names))  # stored, so that its size is known
+    at_last = F.coalesce(F.col("run") == F.col("last"), F.lit(False))
+    inside = Window.partitionBy(*by).orderBy("place", *keys, "size").rowsBetween(Window.unboundedPreceding, 0)
+    middle = F.col("before") + F.sum("size").over(inside) - F.col("size") / 2
+    more = (planned.filter(~at_last).withColumn("more", F.coalesce(F.col("run") < F.col("last"), F.lit(False)))
+            .union(planned.filter(at_last).withColumn("more", middle <= F.col("rest"))))
+    copies = F.floor("rate") + F.col("more").cast("int")
+    return more.select(*keys, "size", "source", "source_size", "target", "rate", copies.alias("copies"),
+                       (copies * F.col("size")).alias("taken"))

@@ -17,7 +17,7 @@ WINDOW = 512
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words taken from each document when sources are mixed 1 : 2 : 3."""
     return mixing.mix(read_table(spark, folder, "documents")).select(
-        "doc_id", "size", "source_size", "target", "taken", "copies", "rate")
+        "doc_id", "size", "source_size", "target", "taken", "copies", "rate", "source")
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,11 +3,13 @@
 import base64
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from obsflow.llm import bpe, licenses, mixing, quality, secrets, shingle_join, style_tree, token_counts
+from obsflow.llm.queries import source_mix
 from obsflow.llm.text import PRE_TOKEN, tokenizer_file
 
 SCHEMA = "doc_id long, text string, source string, score string"
@@ -79,6 +81,60 @@ def test_mix_meets_targets(spark):
     assert mixing.mix(spark.createDataFrame([], SCHEMA)).isEmpty()
 
 
+def test_mix_of_given_documents(spark, sf001):
+    rows = [r.asDict() for r in source_mix(spark, sf001).collect()]
+    words = {r.doc_id: len(re.findall(r"[^\x20\x09-\x0D]+", r.text or "")) for r in
+             spark.read.parquet(f"{sf001}/documents.parquet").collect()}
+    assert {r["doc_id"]: r["size"] for r in rows} == words and len(rows) == len(words)
+    size, taken, largest = Counter(), Counter(), Counter()
+    for r in rows:
+        assert r["taken"] in (0, r["size"], 2 * r["size"], 3 * r["size"])
+        size[r["source"]] += r["size"]
+        taken[r["source"]] += r["taken"]
+        largest[r["source"]] = max(largest[r["source"]], r["size"])
+    weight = {s: 1 + i % 3 for i, s in enumerate(sorted(size, key=lambda s: (s is None, s)))}
+    target: dict = {}
+    while True:  # share by weight, fix sources that would exceed their limit, and share the rest again
+        free = {s: w for s, w in weight.items() if s not in target}
+        left = sum(size.values()) - sum(target.values())
+        over = [s for s, w in free.items() if left * w / sum(free.values()) > 3 * size[s]]
+        target |= {s: 3 * size[s] for s in over} or {s: left * w / sum(free.values()) for s, w in free.items()}
+        if len(target) == len(weight):
+            break
+    for r in rows:
+        assert r["source_size"] == size[r["source"]] and r["target"] == pytest.approx(target[r["source"]])
+    assert all(abs(taken[s] - target[s]) <= largest[s] for s in size)
+
+
+def test_mix_is_the_same_in_any_order(spark):
+    # Documents made up for this test; many share an id or lack one.
+    rows = [(i % 7 or None, f"w{i} " * (1 + i * 37 % 90), f"s{i % 4}", "") for i in range(300)] * 2
+    found = []
+    for seed in range(3):
+        random.Random(seed).shuffle(rows)
+        mixed = mixing.mix(spark.createDataFrame(rows, SCHEMA).repartition(1 + 2 * seed))
+        found.append(sorted(map(repr, mixed.select("doc_id", "size", "source", "copies").collect())))
+    assert found[0] == found[1] == found[2]
+
+
+def test_mix_with_a_share_across_sources(spark):
+    # Documents made up for this test: English is rare in one source and common in the other.
+    rows = [(i, "word " * (1 + i % 50), "en" if i % 10 < (2 if i % 2 else 7) else "fr", f"s{i % 2}") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    mixed = mixing.mix(docs, weights=(1, 1), shares={"lang": {"en": 0.6}}).cache()
+    lang = {r[0]: r[2] for r in rows}
+    taken, sources = Counter(), Counter()
+    for r in mixed.collect():
+        taken[lang[r.doc_id]] += r.taken
+        sources[r.source] += r.taken
+    total = sum(taken.values())
+    assert total == pytest.approx(sum(1 + i % 50 for i in range(4000)), rel=0.002)
+    assert taken["en"] / total == pytest.approx(0.6, abs=0.002)
+    assert sources["s0"] / total == pytest.approx(0.5, abs=0.002)
+    rates = {(r.source, lang[r.doc_id]): r.rate for r in mixed.collect()}
+    assert rates["s0", "en"] / rates["s0", "fr"] == pytest.approx(rates["s1", "en"] / rates["s1", "fr"])
+
+
 def brute_groups(texts):
     words = {i: re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()) for i, t in texts.items()}
     sets = {i: {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if w else set() for i, w in words.items()}
