@@ -23,7 +23,7 @@ REMEMBERED = 500_000
 
 #: Outside these ranges Unicode versions disagree on what is a letter, and the
 #: tokenizer's own splitter is asked instead.
-UNUSUAL = regex.compile(r"[^\x00-՗ -⁯₠-₿←-⏿　-ヿ一-鿯가-힣]")
+UNUSUAL = regex.compile(r"[^\x00-\u0557\u2000-\u206f\u20a0-\u20bf\u2190-\u23ff\u3000-\u30ff\u4e00-\u9fef\uac00-\ud7a3]")
 
 
 def with_token_counts(df: DataFrame, tokenizer_path: str, text: str = "text",
