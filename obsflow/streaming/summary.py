@@ -163,8 +163,8 @@ def watermarked_summary(
 def deduplicated_readings(raw_stream: DataFrame, delay: str = "2 hours") -> DataFrame:
     """Accepted readings without repeated polls, with bounded state.
 
-    A repeated poll has the same location and observation time; the first one
-    to arrive is kept and state for an observation is dropped once the
+    A repeated poll has the same location and observation time; one of those
+    in the first micro-batch that has any is kept, and state for an observation is dropped once the
     watermark on event time passes it by ``delay``.
     """
     readings = R.readings_from_raw(raw_stream).withColumn("event_ts", F.col("event_time").cast("timestamp"))

@@ -59,9 +59,9 @@ def test_not_json_is_malformed_and_dropped(spark):
 
 
 def test_partial_reading(spark):
-    (row,) = decode(spark, ['{"temperature": 30}'])
-    assert not row.malformed and row.temperature == 30.0
-    assert all(getattr(row, f) is None for f in schemas.READING_FIELDS if f != "temperature")
+    (row,) = decode(spark, ['{"winddirection": 275, "station": "pier"}'])
+    assert not row.malformed and row.winddirection == 275.0
+    assert all(getattr(row, f) is None for f in schemas.READING_FIELDS if f != "winddirection")
 
 
 @pytest.mark.parametrize(
