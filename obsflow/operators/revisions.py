@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsflow import schemas
+from obsflow.operators import serving as S
 
 
 def _distinct_rows(aggs: DataFrame) -> DataFrame:
@@ -70,6 +71,27 @@ def reconcile(expected: DataFrame, stored: DataFrame, tolerance: float = 1e-6) -
         F.when(status == "different", differs).otherwise(nothing).alias("differs"))
 
 
+def repaired(stored: DataFrame, expected: DataFrame) -> DataFrame:
+    """The stored log without repeated rows, and with a right newest revision of every expected window.
+
+    Windows that ``reconcile`` finds missing or different, or whose newest
+    revisions contradict each other, get a row of ``expected`` under the next
+    batch id.  Rows without a batch id come from another tool and stay as they
+    are, as do windows that are only stored: their raw records may have
+    expired.  Repairing again changes nothing.  Both tables are read more than
+    once, so pass stored ones.
+    """
+    columns, bounds = schemas.AGGREGATE.fieldNames(), ["window_start", "window_end"]
+    stored = stored.select(*columns)
+    log = stored.filter(F.col("batch_id").isNotNull()).dropDuplicates()
+    versions = log.groupBy(*bounds, "batch_id").agg(F.count(F.lit(1)).alias("_n"))
+    torn = versions.groupBy(*bounds).agg(F.max_by("_n", "batch_id").alias("_n")).filter("_n > 1").select(*bounds)
+    faulty = reconcile(expected, S.current_windows(stored)).filter(F.col("status").isin("missing", "different"))
+    after = log.agg((F.coalesce(F.max("batch_id"), F.lit(-1)) + 1).alias("batch_id")).first()[0]
+    mended = expected.join(faulty.select(*bounds).union(torn), bounds, "leftsemi").withColumn("batch_id", F.lit(after))
+    return log.unionByName(stored.filter(F.col("batch_id").isNull())).unionByName(mended.select(*columns))
+
+
 # Reference SQL (DuckDB dialect) over the stored table ``stream_aggregates``.
 _DISTINCT_ROWS_SQL = """
 SELECT window_start, window_end, avg_temperature, avg_windspeed, max_temperature, max_windspeed,

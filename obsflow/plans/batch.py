@@ -118,6 +118,16 @@ def reconcile_stored_windows(spark: SparkSession, folder: str) -> DataFrame:
     return V.reconcile(summarise_raw_messages(spark, folder), current_windows(spark, folder))
 
 
+def repair_aggregate_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The aggregate table brought back in line with the raw topic, as its
+    readers see it once the repaired version is complete."""
+    expected = _stored(spark, "windows", summarise_raw_messages(spark, folder))
+    root = f"{session.work_dir(spark, 'repair')}/stream_aggregates"
+    aggregate_table.write_version(tables.stream_aggregates(spark, folder), root)
+    aggregate_table.write_version(V.repaired(aggregate_table.current_version(spark, root), expected), root)
+    return aggregate_table.current_version(spark, root)
+
+
 # --- locations ---------------------------------------------------------------
 
 def station_window_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,6 +62,30 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.AGGREGATE.fields])
 
 
+def _versions(spark: SparkSession, root: str, holding: str = "") -> list[int]:
+    """Numbers of the versions below ``root``, or of those that hold a certain file."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/version=*{holding}")
+    found = place.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(place) or []
+    return sorted(int(str(f.getPath()).split("/version=")[-1].split("/")[0]) for f in found)
+
+
+def write_version(df: DataFrame, root: str) -> str:
+    """Store a whole table as the next version below ``root``; returns its folder.
+
+    Readers of ``current_version`` see the version before until this one is
+    complete, as Spark marks it last.  Other versions, also unfinished ones of
+    a run that failed, are left in place.
+    """
+    path = f"{root}/version={max(_versions(df.sparkSession, root), default=-1) + 1}"
+    _one_file(_shaped(df, None)).write.partitionBy("batch_id").parquet(path)
+    return path
+
+
+def current_version(spark: SparkSession, root: str) -> DataFrame:
+    """The newest complete version below ``root``."""
+    return read(spark, f"{root}/version={_versions(spark, root, '/_SUCCESS')[-1]}")
+
+
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
                 with_batch_id: bool = False) -> None:
     """Append window revisions to a database table over JDBC.
