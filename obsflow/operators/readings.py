@@ -27,7 +27,7 @@ def arrival_key() -> Column:
     return F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
 
 
-def _barrier(df: DataFrame, name: str, value) -> DataFrame:
+def barrier(df: DataFrame, name: str, value) -> DataFrame:
     """Add ``value`` as column ``name`` behind a generator.
 
     Filters above a generator cannot be pushed below it, so expressions
@@ -42,8 +42,8 @@ def parse_messages(raw: DataFrame) -> DataFrame:
     raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = messages.payload_text(F.col("value"))
     elements = F.when(~messages.is_unreadable(F.col("value"), text), messages.parse_elements(text))
-    parsed = _barrier(raw, "_elements", elements)
-    return _barrier(parsed, messages.PARSED, messages.only_object(F.col("_elements"))).drop("_elements")
+    parsed = barrier(raw, "_elements", elements)
+    return barrier(parsed, messages.PARSED, messages.only_object(F.col("_elements"))).drop("_elements")
 
 
 def decode_messages(raw: DataFrame) -> DataFrame:
@@ -61,10 +61,10 @@ def decode_messages(raw: DataFrame) -> DataFrame:
     location = messages.field(msg, "location")
     fields += [messages.location_coordinate(location, axis).alias(axis) for axis in ("lat", "lon")]
     fields.append(msg.isNull().alias("malformed"))
-    decoded = _barrier(parsed, "_fields", F.struct(*fields)).select("*", "_fields.*").drop(
+    decoded = barrier(parsed, "_fields", F.struct(*fields)).select("*", "_fields.*").drop(
         messages.PARSED, "_fields"
     )
-    return _barrier(decoded, "observed_at", timefmt.parse_utc_minute(F.col("time")))
+    return barrier(decoded, "observed_at", timefmt.parse_utc_minute(F.col("time")))
 
 
 def has_required_fields() -> Column:

@@ -10,6 +10,7 @@ from obsflow.operators import climate as C
 from obsflow.operators import fetches as FX
 from obsflow.operators import last_known as K
 from obsflow.operators import locations as L
+from obsflow.operators import mending
 from obsflow.operators import models as M
 from obsflow.operators import quality as Q
 from obsflow.operators import readings as R
@@ -293,6 +294,19 @@ def dead_letter_messages_published(spark: SparkSession, folder: str) -> DataFram
     return back.select(F.from_json(F.col("value").cast("string"), _DEAD_LETTER_DDL).alias("r")).select("r.*")
 
 
+def recover_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected messages that could be mended, sent back to the raw topic.
+
+    The others are written as dead letters.
+    """
+    judged = _stored(spark, "mended", mending.mend_rejected(_raw(spark, folder)))
+    mended = F.col("mended").isNotNull()
+    _published(spark, "returned", judged.filter(mended).select("key", F.col("mended").alias("value")))
+    _published(spark, "dead-letters", topic_folder.as_records(
+        judged.filter(~mended).select("topic", "partition", "offset", "payload", "reason")))
+    return judged.filter(mended).select("topic", "partition", "offset", *mending.MENDED)
+
+
 def validate_stations_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Validation of every station; stations with a reason are also written to
     a quarantine table."""
