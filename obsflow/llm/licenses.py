@@ -2,9 +2,9 @@
 
 Pairs of words that a text shares with a notice template show where the notice
 may stand, over line ends and comment marks.  The passage is compressed once by
-itself and once with each such template as a raw zstandard dictionary.  A
-template counts if the exact wording differs little from it; of those that
-overlap, the one with most words wins, then the one that saves most.
+itself and once with each such template as a raw zstandard dictionary.  From
+the template that saves most bytes down, the exact wording confirms a notice if
+it differs little; what overlaps a confirmed notice is no other one.
 """
 
 from __future__ import annotations
@@ -145,18 +145,6 @@ def tagged(expression: str) -> list[str]:
     return names
 
 
-def apart(found: list[tuple]) -> list[dict]:
-    """The best of (rank, notice) that do not overlap, in order."""
-    starts: list[int] = []
-    kept: list[dict] = []
-    for _, notice in sorted(found, key=lambda x: x[0], reverse=True):
-        at = bisect_left(starts, notice["end"])
-        if at == 0 or kept[at - 1]["end"] <= notice["start"]:
-            starts.insert(at, notice["start"])
-            kept.insert(at, notice)
-    return kept
-
-
 class Scanner:
     def __init__(self, templates=TEMPLATES, level: int = 3) -> None:
         import zstandard
@@ -203,25 +191,46 @@ class Scanner:
             return []
         spans = [m.span() for m in WORD.finditer(text)]
         words = [text[a:b].lower() for a, b in spans]
-        found = []
+        ranked = []
         for i, first in self.places(words):
-            name, template, packer = self.templates[i]
-            slack = allowed(template)
-            begin = max(0, first - slack)
-            match = differences(words[begin : first + len(template) + 3 * slack], template)
-            if match and match[0] <= slack:
-                start, end = spans[begin + match[1]][0], spans[begin + match[2] - 1][1]
-                end += text[end : end + 1] == "."
-                data = text[start:end].lower().encode()
-                saved = len(self.plain.compress(data)) - len(packer.compress(data))
-                found.append(((len(template) - match[0], saved, -i), {
-                    "license": name, "start": start, "end": end, "saved": saved, "differences": match[0]}))
+            first = max(0, first)
+            last = min(first + len(self.templates[i][1]), len(words)) - 1
+            data = text[spans[first][0] : spans[last][1]].lower().encode()
+            ranked.append((len(self.plain.compress(data)) - len(self.templates[i][2].compress(data)), -i, -first))
+        found = self.confirmed(text, words, spans, sorted(ranked, reverse=True))
         tags = [{"license": name, "start": tag.start(), "end": tag.end(), "saved": 0, "differences": 0}
                 for tag in SPDX.finditer(text) for name in tagged(tag[1])]
-        notices = sorted(apart(found) + tags, key=lambda x: x["start"])
+        notices = sorted(found + tags, key=lambda x: x["start"])
         return [x for x, before, after in zip(notices, [None, *notices], [*notices[1:], None])
                 if x["license"] != "proprietary" or not self._has_license_near(text, x, before, after)]
 
+    def confirmed(self, text: str, words: list[str], spans: list[tuple[int, int]],
+                  ranked: list[tuple[int, int, int]]) -> list[dict]:
+        """The notices of the ranked (saved, -template, -first word) whose wording fits, none over a better one."""
+        starts: list[int] = []
+        kept: list[dict] = []
+
+        def taken(start: int, end: int) -> bool:
+            at = bisect_left(starts, end)
+            return at > 0 and kept[at - 1]["end"] > start
+
+        for saved, i, first in ranked:
+            name, template, _ = self.templates[-i]
+            slack = allowed(template)
+            begin = max(0, -first - slack)
+            middle = spans[min(-first + len(template) // 2, len(words) - 1)]
+            if taken(*middle):
+                continue
+            match = differences(words[begin : -first + len(template) + 3 * slack], template)
+            if match and match[0] <= slack:
+                start, end = spans[begin + match[1]][0], spans[begin + match[2] - 1][1]
+                end += text[end : end + 1] == "."
+                if not taken(start, end):
+                    at = bisect_left(starts, end)
+                    starts.insert(at, start)
+                    kept.insert(at, {"license": name, "start": start, "end": end, "saved": saved, "differences": match[0]})
+        return kept
+
     @staticmethod
     def _has_license_near(text: str, notice: dict, before: dict | None, after: dict | None) -> bool:
         """Whether "All rights reserved." ends the copyright line of a license."""

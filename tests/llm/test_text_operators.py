@@ -286,3 +286,18 @@ def test_headings_that_many_articles_share_stay(spark):
 def test_quotes_in_bare_attribute_values():
     page = "<p data-x=it's>One</p><p title = \"a > b\">Two</p><p title='c > d' \">Three</p>"
     assert [b["text"] for b in style_tree.blocks(page)] == ["One", "Two", "Three"]
+
+
+def test_compression_ranks_licenses():
+    class Constant:
+        def compress(self, data):
+            return b""
+
+    text = f"Copyright (c) 2020 Ann\n\n{licenses.MIT}{licenses.WARRANTY}\n"
+    scanner = licenses.Scanner()
+    whole = scanner.scan(text)
+    assert [(x["license"], text[x["start"] : x["end"]]) for x in whole] == [("MIT", text[text.index("Permission") : -1])]
+    assert whole[0]["saved"] > 400
+    scanner.plain = Constant()
+    scanner.templates = [(name, words, Constant()) for name, words, _ in scanner.templates]
+    assert [x["end"] for x in scanner.scan(text)] != [x["end"] for x in whole]
