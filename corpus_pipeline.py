@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.llm import bpe, mixing, quality, secrets, shingle_join
-from obsflow.llm.components import stored
+from obsflow.session import stored
 from obsflow.llm.text import tokenizer_file
 from obsflow.sources.tables import read_table
 

@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 from obsflow import schemas
 from obsflow.functions import timefmt
+from obsflow.operators import graph
+from obsflow.operators import locations as L
 from obsflow.operators import readings as R
+from obsflow.session import stored
 
 
 def has_coordinate():
@@ -164,6 +167,25 @@ def consolidate_stations(stations: DataFrame) -> DataFrame:
                         "elevation_m", "poll_seconds", "active", "created_at")
 
 
+def merge_near_sites(stations: DataFrame, metres: float = 50.0) -> DataFrame:
+    """The site of every registration, named by its smallest station id.
+
+    Registrations at most ``metres`` apart are one site, and so are chains of
+    them.  One without valid coordinates is a site of its own.  Only distinct
+    coordinates are compared; written to four decimals, a few dozen at most lie
+    within 50 metres of another, outside the polar regions.
+    """
+    places = stored(stations.filter(validation_reason().isNull()).groupBy("lat", "lon").agg(
+        F.min("station_id").alias("node")), "places")
+    near = places.withColumnsRenamed({"lat": "near_lat", "lon": "near_lon", "node": "near"})
+    links = (L.nearby_locations(places, metres / 1000).join(places, ["lat", "lon"])
+             .join(near, ["near_lat", "near_lon"]).select("node", "near"))
+    sites = places.join(graph.components(links, "node", "near"), "node", "left").select(
+        "lat", "lon", F.coalesce("component", "node").alias("site_id"))
+    return stations.select("station_id", "code", "lat", "lon").join(sites, ["lat", "lon"], "left").select(
+        "station_id", "code", "lat", "lon", F.coalesce("site_id", "station_id").alias("site_id"))
+
+
 def stale_stations(stations: DataFrame, raw: DataFrame, max_age_hours: int = 24) -> DataFrame:
     """Active, pollable stations with their last accepted reading and a flag
     for those silent for over ``max_age_hours`` before the newest reading."""

@@ -37,13 +37,6 @@ def _aggs(spark: SparkSession, folder: str) -> DataFrame:
     return tables.stream_aggregates(spark, folder)
 
 
-def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    """Write rows that a job reads more than once, so that they are computed once."""
-    path = f"{session.work_dir(spark, name)}/rows"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 # --- the main summary --------------------------------------------------------
 
 def summarise_raw_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,7 +115,7 @@ def reconcile_stored_windows(spark: SparkSession, folder: str) -> DataFrame:
 def repair_aggregate_table(spark: SparkSession, folder: str) -> DataFrame:
     """The aggregate table brought back in line with the raw topic, as its
     readers see it once the repaired version is complete."""
-    expected = _stored(spark, "windows", summarise_raw_messages(spark, folder))
+    expected = session.stored(summarise_raw_messages(spark, folder), "windows")
     root = f"{session.work_dir(spark, 'repair')}/stream_aggregates"
     aggregate_table.write_version(tables.stream_aggregates(spark, folder), root)
     aggregate_table.write_version(V.repaired(aggregate_table.current_version(spark, root), expected), root)
@@ -175,7 +168,7 @@ def observation_change_log(spark: SparkSession, folder: str) -> DataFrame:
 def neighbour_temperature_check(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly temperatures beside those measured within 100 km, to expose faulty sensors."""
     hourly = L.hourly_temperatures(L.distinct_readings(_accepted(spark, folder)))
-    return L.neighbour_temperatures(_stored(spark, "hourly", hourly))
+    return L.neighbour_temperatures(session.stored(hourly, "hourly"))
 
 
 def arrival_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,6 +237,12 @@ def consolidate_stations(spark: SparkSession, folder: str) -> DataFrame:
     return ST.consolidate_stations(tables.stations(spark, folder))
 
 
+def merge_near_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """The site of every registration; registrations within 50 m of each other, also in chains, are one."""
+    session.prepare(spark)
+    return ST.merge_near_sites(tables.stations(spark, folder))
+
+
 def fetch_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     session.prepare(spark)
     return FX.fetch_latency_quantiles(tables.fetch_responses(spark, folder))
@@ -267,7 +266,7 @@ def climate_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def period_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Weeks and months answered from stored daily summaries alone."""
-    return C.period_statistics(_stored(spark, "daily-sketches", C.daily_sketches(_accepted(spark, folder))))
+    return C.period_statistics(session.stored(C.daily_sketches(_accepted(spark, folder)), "daily-sketches"))
 
 
 def fill_hourly_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -299,7 +298,7 @@ def recover_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
 
     The others are written as dead letters.
     """
-    judged = _stored(spark, "mended", mending.mend_rejected(_raw(spark, folder)))
+    judged = session.stored(mending.mend_rejected(_raw(spark, folder)), "mended")
     mended = F.col("mended").isNotNull()
     _published(spark, "returned", judged.filter(mended).select("key", F.col("mended").alias("value")))
     _published(spark, "dead-letters", topic_folder.as_records(
@@ -340,7 +339,7 @@ def aggregate_table_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 def reading_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted readings scored against each location's hour-of-day profile,
     fitted on distinct observations so repeated polls do not weigh more."""
-    acc = _accepted(spark, folder)
+    acc = session.stored(_accepted(spark, folder).drop("key", "value"), "readings")
     profile = M.hourly_profile(L.distinct_readings(acc))
     return M.anomaly_scores(acc, profile)
 
@@ -354,4 +353,4 @@ def temperature_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """How well the last week's temperatures could have been forecast, per location."""
     summary = L.distinct_station_window_summary(_accepted(spark, folder))
-    return M.forecast_backtest(_stored(spark, "windows", summary))
+    return M.forecast_backtest(session.stored(summary, "windows"))
