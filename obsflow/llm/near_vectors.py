@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obsflow.llm.components import components, stored
 from obsflow.llm.vectors import matrix, sign_hashes, usable
+from obsflow.operators.graph import components
+from obsflow.session import stored
 
 #: Vectors that a bucket holds on average, and that one task compares at most with as many.
 BUCKET, PART = 256, 1024

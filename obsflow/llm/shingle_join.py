@@ -25,9 +25,10 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from obsflow.llm.components import components, stored
 from obsflow.llm.shingles import shingle_sets
 from obsflow.llm.text import bound_batches, slices
+from obsflow.operators.graph import components
+from obsflow.session import stored
 
 #: Counters of shingle frequency, in so many parts.  Shingles that share a
 #: counter only share a rank, so their number affects speed and not results.
