@@ -9,15 +9,23 @@ Two write modes:
   overwrites only its own partition (dynamic partition overwrite), so
   re-running a batch after a crash replaces its rows.  Batch ids restart with
   a new checkpoint, so each checkpoint needs its own table folder.
+
+Rows of many batches that are written at once share the partition without a
+batch id, and keep their own id in a column of its files.  A folder per batch
+would make such a write as slow as there are batches.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from obsflow import schemas
 
+#: Column of the batch ids in the shared partition, and that partition's folder.
+SHARED_ID, SHARED_FOLDER = "shared_batch_id", "batch_id=__HIVE_DEFAULT_PARTITION__"
+
 
 def create_if_absent(spark: SparkSession, path: str) -> None:
     """Create an empty table at ``path`` unless one exists; existing rows stay."""
@@ -35,9 +43,14 @@ def _one_file(batch: DataFrame) -> DataFrame:
     return batch.repartition("batch_id")
 
 
+def _shared(df: DataFrame) -> DataFrame:
+    """Rows of any number of batches, laid out for the shared partition."""
+    return _shaped(df, None).withColumns({SHARED_ID: F.col("batch_id"), "batch_id": F.lit(None).cast("long")})
+
+
 def append_rows(df: DataFrame, path: str) -> None:
     """Append rows already shaped like the table (with ``batch_id``)."""
-    _shaped(df, None).write.mode("append").partitionBy("batch_id").parquet(path)
+    _shared(df).write.mode("append").partitionBy("batch_id").parquet(path)
 
 
 def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -46,10 +59,21 @@ def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def replace_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Store one micro-batch's revisions, replacing an earlier write of it."""
+    """Store one micro-batch's revisions, replacing an earlier write of it.
+
+    If the shared partition holds rows of the batch, it is written anew
+    without them.
+    """
+    rows = _one_file(_shaped(df, batch_id))
+    spark = df.sparkSession
+    place = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{SHARED_FOLDER}")
+    if place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place):
+        shared = read(spark, place.toString())
+        if not shared.filter(F.col("batch_id") == batch_id).isEmpty():
+            others = shared.filter(~F.col("batch_id").eqNullSafe(F.lit(batch_id)))
+            rows = rows.withColumn(SHARED_ID, F.lit(None).cast("long")).unionByName(_shared(others))
     (
-        _one_file(_shaped(df, batch_id))
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
         .parquet(path)
@@ -58,7 +82,9 @@ def replace_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def read(spark: SparkSession, path: str) -> DataFrame:
     """The stored table with its columns in table order."""
-    df = spark.read.schema(schemas.AGGREGATE).parquet(path)
+    stored = T.StructType([*schemas.AGGREGATE.fields, T.StructField(SHARED_ID, T.LongType())])
+    df = spark.read.schema(stored).parquet(path)
+    df = df.withColumn("batch_id", F.coalesce("batch_id", SHARED_ID))
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.AGGREGATE.fields])
 
 
