@@ -103,7 +103,7 @@ def write_version(df: DataFrame, root: str) -> str:
     a run that failed, are left in place.
     """
     path = f"{root}/version={max(_versions(df.sparkSession, root), default=-1) + 1}"
-    _one_file(_shaped(df, None)).write.partitionBy("batch_id").parquet(path)
+    _shared(df).write.partitionBy("batch_id").parquet(path)
     return path
 
 
