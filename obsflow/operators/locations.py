@@ -8,6 +8,10 @@ all messages is reduced inside each task before anything is shuffled.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +23,8 @@ from obsflow.operators import windows as W
 LOCATION = ("lat", "lon")
 #: Mean radius of the earth.
 EARTH_KM = 6371.0
+#: Coordinates of a location on the unit sphere.
+AXES = ("x", "y", "z")
 _KEPT = ("event_time", *schemas.READING_FIELDS[1:], *R.ARRIVAL_ORDER)
 
 
@@ -174,19 +180,53 @@ def nearby_locations(locations: DataFrame, km: float = 100.0) -> DataFrame:
         *LOCATION, "near_lat", "near_lon")
 
 
+def _median_nearby(block: pd.DataFrame, chord: float) -> pd.DataFrame:
+    """Count and median of the temperatures within ``chord`` of each row that is at home in a block.
+
+    Rows are in order of temperature, so the middle neighbours of a row are
+    its median.  A few rows at a time are compared with all.
+    """
+    block = block.sort_values("temperature", ignore_index=True)
+    temperature, axes = block["temperature"].to_numpy(), [block[a].to_numpy() for a in AXES]
+    home = np.flatnonzero(block["home"].to_numpy())
+    counts, medians = np.zeros(len(home), "int64"), np.full(len(home), np.nan)
+    step = max(1, 1_000_000 // len(block))
+    for start in range(0, len(home), step):
+        rows = home[start:start + step]
+        near = sum((axis[rows, None] - axis) ** 2 for axis in axes) <= chord * chord
+        near[np.arange(len(rows)), rows] = False
+        found = temperature[np.nonzero(near)[1]]
+        n = near.sum(axis=1)
+        first, some = np.cumsum(n) - n, n > 0
+        counts[start:start + step] = n
+        low, high = (first + (n - 1) // 2)[some], (first + n // 2)[some]
+        medians[start:start + step][some] = found[low] / 2 + found[high] / 2
+    out = block.loc[home, [*LOCATION, "hour", "temperature"]]
+    return out.assign(neighbours=counts, neighbour_temperature=medians)
+
+
 def neighbour_temperatures(hourly: DataFrame, km: float = 100.0) -> DataFrame:
     """Each hourly temperature beside the median of those measured nearby in that hour.
 
-    ``hourly`` is read three times, so pass a stored table.
+    ``hourly`` has one row per location and hour, at valid coordinates.  The
+    sphere is cut into cubes eight times as wide as the distance.  A row goes
+    to its own cube and to those that its surroundings reach into, so what is
+    shuffled grows with the rows and not with the pairs of neighbours, which
+    are only compared inside a cube and hour.
     """
-    pairs = nearby_locations(hourly.select(*LOCATION).distinct(), km).withColumnsRenamed(
-        {"lat": "_lat", "lon": "_lon", "near_lat": "lat", "near_lon": "lon"})
-    around = hourly.join(pairs, list(LOCATION)).groupBy("_lat", "_lon", "hour").agg(
-        F.count(F.lit(1)).alias("neighbours"), F.median("temperature").alias("neighbour_temperature"))
-    around = around.withColumnsRenamed({"_lat": "lat", "_lon": "lon"})
-    return hourly.join(around, [*LOCATION, "hour"], "left").select(
-        *LOCATION, "hour", "temperature", F.coalesce("neighbours", F.lit(0)).alias("neighbours"),
-        "neighbour_temperature")
+    chord = 2 * math.sin(min(km / EARTH_KM, math.pi) / 2)
+    reach, width = chord * 1.001, chord * 8
+    lat, lon = F.radians("lat"), F.radians("lon")
+    placed = hourly.withColumns(dict(zip(AXES, (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)))))
+    cubes = placed.withColumn("home", F.lit(True))
+    for axis in AXES:
+        low, high = (F.floor((F.col(axis) + side) / width) for side in (-reach, reach))
+        cubes = cubes.withColumn(f"_{axis}", F.explode(F.sequence(low, high)))
+        cubes = cubes.withColumn("home", F.col("home") & (F.col(f"_{axis}") == F.floor(F.col(axis) / width)))
+    compared = cubes.groupBy("hour", *(f"_{axis}" for axis in AXES)).applyInPandas(
+        lambda block: _median_nearby(block, chord),
+        "lat double, lon double, hour timestamp_ntz, temperature double, neighbours bigint, neighbour_temperature double")
+    return compared.withColumn("neighbour_temperature", F.when(F.col("neighbours") > 0, F.col("neighbour_temperature")))
 
 
 def arrival_lag_seconds():

@@ -54,6 +54,16 @@ def test_neighbours_across_date_line_and_pole(spark):
     assert_same_rows(locations.neighbour_temperatures(df).collect(), expected)
 
 
+def test_neighbours_are_not_shuffled_in_pairs(spark):
+    crowd = spark.range(2000).selectExpr("20 + id / 1e5 AS lat", "100D AS lon", "timestamp_ntz'2026-02-01' AS hour",
+                                         "CAST(id AS DOUBLE) AS temperature")
+    checked = locations.neighbour_temperatures(crowd)
+    assert "Join" not in checked._jdf.queryExecution().optimizedPlan().toString()
+    first, last = checked.orderBy("lat").collect()[::1999]
+    assert (first.neighbours, first.neighbour_temperature) == (1999, 1000.0)
+    assert (last.neighbours, last.neighbour_temperature) == (1999, 999.0)
+
+
 def test_reconcile(spark):
     schema = "i int, " + ", ".join(f"{c} double" for c in schemas.AGGREGATE_COLUMNS[2:6])
 
