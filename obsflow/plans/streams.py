@@ -19,10 +19,10 @@ from obsflow.sources import raw_stream, tables
 from obsflow.streaming import CATCH_UP
 from obsflow.streaming import alerts, control, delivery, delivery_audit, recovery, summary, topic_jobs
 
-# Most records in one backfill micro-batch; files are capped at a quarter of it
-# and replayed four per trigger.
+# Most records in one backfill micro-batch.  Files are capped at a twelfth of it
+# and replayed twelve per trigger, as each file is decoded by one task.
 BACKFILL_RECORDS_PER_BATCH = 1_000_000
-FILES_PER_TRIGGER = 4
+FILES_PER_TRIGGER = 12
 
 
 def _topic(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,10 +193,16 @@ def archive_raw_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _archive(spark: SparkSession, folder: str, work: str, records_per_file: int) -> str:
+    """The topic archived in files of at most ``records_per_file`` records.
+
+    Spans of time are only about even, so they aim at four fifths of a file:
+    a span just above the cap would leave a second, nearly empty one.
+    """
     path = f"{work}/raw"
+    pieces = -(-tables.raw_messages(spark, folder).count() * 5 // (records_per_file * 4))
     q = topic_jobs.start_archive(
         _topic(spark, folder), path, f"{work}/checkpoint-archive", CATCH_UP,
-        max_records_per_file=records_per_file,
+        max_records_per_file=records_per_file, pieces=pieces,
     )
     control.run_all_to_completion([q])
     return path
@@ -206,14 +212,15 @@ def backfill_available_now(spark: SparkSession, folder: str,
                            records_per_batch: int = BACKFILL_RECORDS_PER_BATCH) -> DataFrame:
     """Catch up on the archived backlog in bounded micro-batches, then stop.
 
-    The topic is archived in files of at most a quarter of
-    ``records_per_batch`` records and replayed four files per trigger, so no
+    The topic is archived in files of at most a twelfth of
+    ``records_per_batch`` records and replayed twelve files per trigger, so no
     micro-batch exceeds that bound.
     """
     session.prepare(spark)
     work = session.work_dir(spark, "backfill")
-    archive = _archive(spark, folder, work, max(1, records_per_batch // FILES_PER_TRIGGER))
-    replay = raw_stream.file_stream(spark, archive, max_files_per_trigger=FILES_PER_TRIGGER)
+    per_trigger = min(FILES_PER_TRIGGER, records_per_batch)
+    archive = _archive(spark, folder, work, records_per_batch // per_trigger)
+    replay = raw_stream.file_stream(spark, archive, max_files_per_trigger=per_trigger)
     table = run_summary_to_table(spark, replay, work)
     return _without_batch(S.current_windows(aggregate_table.read(spark, table)))
 

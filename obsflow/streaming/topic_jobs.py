@@ -41,14 +41,18 @@ def utc_day(ts_col: str = "timestamp"):
 
 
 def start_archive(raw_stream: DataFrame, path: str, checkpoint: str, trigger: dict = LIVE_TRIGGER,
-                  max_records_per_file: int | None = None) -> StreamingQuery:
+                  max_records_per_file: int | None = None, pieces: int | None = None) -> StreamingQuery:
     """Land the raw topic unchanged in Parquet partitioned by UTC day.
 
     The file sink commits each batch's files in its metadata log, so a restart
     from the checkpoint neither loses nor repeats rows for readers of the
     folder.  ``max_records_per_file`` bounds file sizes, which also bounds
-    replay batches read back with ``maxFilesPerTrigger``.
+    replay batches read back with ``maxFilesPerTrigger``.  With ``pieces``,
+    each micro-batch is first dealt into so many even spans of time, since a
+    task that holds records of every day writes a small file for each.
     """
+    if pieces:
+        raw_stream = raw_stream.repartitionByRange(pieces, *R.ARRIVAL_ORDER)
     return _to_folder(raw_stream.withColumn("day", utc_day()), path, checkpoint, trigger,
                       partition_by=["day"], max_records_per_file=max_records_per_file)
 

@@ -12,6 +12,7 @@ from obsflow import schemas
 from obsflow.operators import serving as S
 from obsflow.operators import windows as W
 from obsflow.operators import readings as R
+from obsflow.plans import streams
 from obsflow.sinks import aggregate_table
 from obsflow.sources import raw_stream, tables
 from obsflow.streaming import CATCH_UP, control, summary, topic_jobs
@@ -104,6 +105,19 @@ def test_bounded_batches_and_restart(spark, sf0001):
     assert_same_rows(current.collect(), W.window_summary(R.readings_from_raw(src)).collect())
 
 
+def test_backfill_of_a_scattered_topic_takes_few_batches(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="run-")
+    src = tables.raw_messages(spark, sf0001)
+    src.repartition(8).write.parquet(f"{work}/raw_messages.parquet")
+    records, days = src.count(), src.select(topic_jobs.utc_day()).distinct().count()
+    archive = spark.read.parquet(streams._archive(spark, work, work, 100))
+    files = [r["count"] for r in archive.groupBy(F.input_file_name()).count().collect()]
+    assert sum(files) == records and max(files) <= 100
+    assert len(files) <= days + 2 * records / 100
+    stored = streams.backfill_available_now(spark, work, records_per_batch=1200)
+    assert_same_rows(stored.collect(), W.window_summary(R.readings_from_raw(src)).collect())
+
+
 def test_replace_batch_overwrites_its_own_rows(spark):
     work = tempfile.mkdtemp(prefix="run-")
     path = f"{work}/t"
