@@ -77,6 +77,13 @@ def field(message: Column, name: str) -> Column:
     return F.try_variant_get(message, f"$.{name}", "variant")
 
 
+def reading_values(message: Column) -> Column:
+    """The reading fields and the location's ``lat`` and ``lon`` in one struct of
+    VARIANTs, found in a single pass over the message; NULL when absent."""
+    names = ", ".join(f"`{name}`: variant" for name in schemas.READING_FIELDS)
+    return F.try_variant_get(message, "$", f"struct<{names}, location: struct<lat: variant, lon: variant>>")
+
+
 def object_keys(message: Column) -> Column:
     """The distinct top-level keys of a parsed object, as written."""
     return F.map_keys(F.try_variant_get(message, "$", "map<string,variant>"))
@@ -110,9 +117,3 @@ def json_field(v: Column, name: str) -> Column:
     if name in schemas.DOUBLE_FIELDS:
         return json_double(v)
     return json_string(v)
-
-
-def location_coordinate(location: Column, axis: str) -> Column:
-    """``location.lat`` or ``location.lon`` as a number; NULL when the location
-    is absent or not an object, or the coordinate is missing or not a number."""
-    return json_double(F.try_variant_get(location, f"$.{axis}", "variant"))

@@ -56,13 +56,13 @@ def decode_messages(raw: DataFrame) -> DataFrame:
     once and the decoded fields are computed once per record.
     """
     parsed = parse_messages(raw)
-    msg = F.col(messages.PARSED)
-    fields = [messages.json_field(messages.field(msg, name), name).alias(name) for name in schemas.READING_FIELDS]
-    location = messages.field(msg, "location")
-    fields += [messages.location_coordinate(location, axis).alias(axis) for axis in ("lat", "lon")]
-    fields.append(msg.isNull().alias("malformed"))
+    parsed = barrier(parsed, "_values", messages.reading_values(F.col(messages.PARSED)))
+    values = F.col("_values")
+    fields = [messages.json_field(values.getField(name), name).alias(name) for name in schemas.READING_FIELDS]
+    fields += [messages.json_double(values.getField("location").getField(axis)).alias(axis) for axis in ("lat", "lon")]
+    fields.append(F.col(messages.PARSED).isNull().alias("malformed"))
     decoded = barrier(parsed, "_fields", F.struct(*fields)).select("*", "_fields.*").drop(
-        messages.PARSED, "_fields"
+        messages.PARSED, "_values", "_fields"
     )
     return barrier(decoded, "observed_at", timefmt.parse_utc_minute(F.col("time")))
 

@@ -17,7 +17,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from obsflow import schemas
 from obsflow.operators import readings as R
@@ -25,6 +25,11 @@ from obsflow.operators import windows as W
 from obsflow.sinks import aggregate_table
 from obsflow.streaming import LIVE_TRIGGER
 
+#: Most state partitions of a summary without keys.  Its state is one small row
+#: per window, about 100,000 a year, but each partition costs a task and a new
+#: state file in every micro-batch, however few windows that touches.
+STATE_PARTITIONS = 12
+
 
 def summary_stream(
     raw_stream: DataFrame, minutes: int = schemas.WINDOW_MINUTES, keys: Sequence[str] = ()
@@ -33,6 +38,23 @@ def summary_stream(
     return W.window_summary(R.readings_from_raw(raw_stream), minutes, keys)
 
 
+def start_summary(summary: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a sink of the summary, with few state partitions if it has no keys.
+
+    Spark takes their number from the session's shuffle partitions when a query
+    first starts and keeps it in the checkpoint; the session's setting stays.
+    """
+    if tuple(summary.columns) != schemas.AGGREGATE_COLUMNS:
+        return writer.start()
+    conf, setting = summary.sparkSession.conf, "spark.sql.shuffle.partitions"
+    before = conf.get(setting)
+    conf.set(setting, str(min(int(before), STATE_PARTITIONS)))
+    try:
+        return writer.start()
+    finally:
+        conf.set(setting, before)
+
+
 def start_table_sink(
     summary: DataFrame,
     table_path: str,
@@ -85,7 +107,7 @@ def start_table_sink(
     )
     if name:
         writer = writer.queryName(name)
-    return writer.start()
+    return start_summary(summary, writer)
 
 
 def start_snapshot_sink(
@@ -109,13 +131,13 @@ def start_snapshot_sink(
             batch.write.mode("overwrite").parquet(snapshot_path)
         batch.unpersist()
 
-    return (
+    writer = (
         summary.writeStream.outputMode("complete")
         .foreachBatch(show)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
-        .start()
     )
+    return start_summary(summary, writer)
 
 
 def start_summary_job(

@@ -118,6 +118,20 @@ def test_backfill_of_a_scattered_topic_takes_few_batches(spark, sf0001):
     assert_same_rows(stored.collect(), W.window_summary(R.readings_from_raw(src)).collect())
 
 
+def test_summary_keeps_few_state_partitions(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="run-")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        windows = summary.summary_stream(raw_stream.table_stream(spark, sf0001))
+        summary.start_table_sink(windows, f"{work}/table", f"{work}/ck", CATCH_UP).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    partitions = [name for name in os.listdir(f"{work}/ck/state/0") if name.isdigit()]
+    assert len(partitions) == summary.STATE_PARTITIONS
+
+
 def test_replace_batch_overwrites_its_own_rows(spark):
     work = tempfile.mkdtemp(prefix="run-")
     path = f"{work}/t"
